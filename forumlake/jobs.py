@@ -9,9 +9,14 @@ location from the session (see :mod:`forumlake.session`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.plans import activity, community, questions, tags, users
+from forumlake.catalog import CATALOG, TABLE_NAMES
+from forumlake.plans import activity, community, quality, questions, tags, users
+from forumlake.session import checkpoint_root, fresh_folder, output_root
+from forumlake.sources import ingest, xml_infer
 from forumlake.sources.tables import read_table
 
 
@@ -244,3 +249,96 @@ def revisions_per_month_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def title_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return questions.title_word_counts(_t(spark, root, "posts"))
+
+
+# Data checks
+
+
+def _forum_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, root, name) for name in TABLE_NAMES}
+
+
+def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_tables(_forum_tables(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_forum_tables(spark, root))
+
+
+def check_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    scratch = fresh_folder(checkpoint_root(spark), "round-trip")
+    return quality.check_round_trip(spark, _forum_tables(spark, root), scratch)
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_rows_report(_forum_tables(spark, root))
+
+
+def dangling_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dangling_references(_forum_tables(spark, root))
+
+
+# Ingest of raw dump lines
+
+DEFAULT_RUN_DATE = "2023-01-19"
+
+
+def snapshot_root(spark: SparkSession, root: str) -> str:
+    """Snapshot folder for dumps read from ``root``, under the output root."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/snapshots/{digest}"
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "dump_lines")
+
+
+def ingest_dump(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_dump(spark, _lines(spark, root), snapshot_root(spark, root), DEFAULT_RUN_DATE)
+
+
+def _ingest_one(spark: SparkSession, root: str, table: str) -> DataFrame:
+    out = snapshot_root(spark, root)
+    ingest.ingest_table(spark, _lines(spark, root), CATALOG[table], out, DEFAULT_RUN_DATE)
+    return ingest.typed_table(spark, out, DEFAULT_RUN_DATE, CATALOG[table])
+
+
+def ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "posts")
+
+
+def ingest_users(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "users")
+
+
+def ingest_tags(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "tags")
+
+
+def ingest_comments(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "comments")
+
+
+def ingest_votes(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "votes")
+
+
+def ingest_badges(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "badges")
+
+
+def ingest_post_history(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "post_history")
+
+
+def ingest_post_links(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest_one(spark, root, "post_links")
+
+
+def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine(spark, _lines(spark, root), snapshot_root(spark, root), DEFAULT_RUN_DATE)
+
+
+def infer_xml_schema(spark: SparkSession, root: str) -> DataFrame:
+    return xml_infer.infer_xml_schema(_lines(spark, root))
