@@ -14,10 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.catalog import CATALOG, TABLE_NAMES
-from forumlake.plans import activity, community, quality, questions, tags, users
+from forumlake.plans import activity, community, links, quality, questions, tags, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
 from forumlake.sources import ingest, xml_infer
-from forumlake.sources.tables import read_table
+from forumlake.sources.tables import read_table, table_path
+from forumlake.streaming import feeds
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -342,3 +343,47 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_xml_schema(spark: SparkSession, root: str) -> DataFrame:
     return xml_infer.infer_xml_schema(_lines(spark, root))
+
+
+# Streams over the feeds; each call starts from a fresh checkpoint
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_folder(checkpoint_root(spark) + "/streams", name)
+    return base + "/out", base + "/checkpoint"
+
+
+def stream_posts_per_month(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "posts_per_month")
+    return feeds.stream_posts_per_month(spark, table_path(root, "posts"), out, ckpt)
+
+
+def stream_tag_counts_daily(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "tag_counts_daily")
+    return feeds.stream_tag_counts_daily(spark, table_path(root, "posts"), out, ckpt)
+
+
+def stream_votes_per_day(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "votes_per_day")
+    return feeds.stream_votes_per_day(spark, table_path(root, "votes"), out, ckpt)
+
+
+def stream_dedupe_votes(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "dedupe_votes")
+    return feeds.stream_dedupe_votes(spark, table_path(root, "votes"), out, ckpt)
+
+
+def stream_ingest_dump_lines(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "ingest_dump_lines")
+    return feeds.stream_ingest_dump_lines(spark, table_path(root, "dump_lines"), out, ckpt)
+
+
+# Link graph
+
+
+def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return links.duplicate_clusters(_t(spark, root, "post_links"))
+
+
+def linked_question_rank(spark: SparkSession, root: str) -> DataFrame:
+    return links.linked_question_rank(_t(spark, root, "post_links"))

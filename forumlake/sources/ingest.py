@@ -35,18 +35,16 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def ingest_table(
-    spark: SparkSession, lines: DataFrame, spec: TableSpec, out_root: str, run_date: str
-) -> tuple[int, int]:
-    """Parse one file's lines, write its typed table and its rejects.
+def write_table_and_rejects(lines: DataFrame, spec: TableSpec, table_path: str, rejects_path: str) -> tuple[int, int]:
+    """Parse one file's lines; write typed rows and rejects, replacing both.
 
     Returns (typed rows written, lines rejected).
     """
     classified = classify_lines(lines_of(lines, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snapshots.write_snapshot(typed_records(classified, spec), out_root, run_date, spec.name)
-        rejects = snapshots.rejects_path(out_root, run_date, spec.name)
-        rejected_lines(classified).write.mode("overwrite").parquet(rejects)
+        lines.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        typed_records(classified, spec).write.mode("overwrite").parquet(table_path)
+        rejected_lines(classified).write.mode("overwrite").parquet(rejects_path)
         counts = classified.agg(
             F.count_if(F.col("reason").isNull()).alias("n_rows"),
             F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
@@ -56,6 +54,28 @@ def ingest_table(
     return int(counts["n_rows"]), int(counts["n_rejected"])
 
 
+def ingest_table(
+    spark: SparkSession, lines: DataFrame, spec: TableSpec, out_root: str, run_date: str
+) -> tuple[int, int]:
+    """Ingest one file of the dump into the date's snapshot and quarantine."""
+    return write_table_and_rejects(
+        lines,
+        spec,
+        snapshots.snapshot_path(out_root, run_date, spec.name),
+        snapshots.rejects_path(out_root, run_date, spec.name),
+    )
+
+
+def for_each_table(specs: list[TableSpec], work) -> list:
+    """Run ``work(spec)`` for every table, submitting the Spark jobs together.
+
+    The tables are independent jobs; running them side by side lets small
+    tables share the cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        return list(pool.map(work, specs))
+
+
 def files_present(lines: DataFrame) -> list[str]:
     """Catalog files that have at least one line (a handful of names)."""
     names = {r[0] for r in lines.select("file_name").distinct().collect()}
@@ -74,10 +94,7 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, out_root: str, run_date:
     def run(spec: TableSpec) -> tuple[str, int, int]:
         return (spec.name, *ingest_table(spark, lines, spec, out_root, run_date))
 
-    # The tables are independent jobs; submitting them together lets small
-    # tables share the cluster instead of running one after another.
-    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
-        counts = list(pool.map(run, specs))
+    counts = for_each_table(specs, run)
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     path = snapshots.snapshot_path(out_root, run_date, snapshots.MANIFEST)
     manifest.coalesce(1).write.mode("overwrite").parquet(path)
