@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forumlake.catalog import CATALOG, TABLE_NAMES
 from forumlake.plans import activity, community, links, quality, questions, tags, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
-from forumlake.sources import ingest, xml_infer
+from forumlake.sources import curated, ingest, xml_infer
 from forumlake.sources.tables import read_table, table_path
 from forumlake.streaming import feeds
 
@@ -121,7 +121,10 @@ def approx_score_quantiles_by_tag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_posts(spark: SparkSession, root: str) -> DataFrame:
-    return questions.latest_posts(_t(spark, root, "posts"))
+    """Upsert the posts rows into the curated current-version posts table."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    target = f"{output_root(spark)}/curated/{digest}/posts"
+    return curated.upsert_current_posts(spark, _t(spark, root, "posts"), target)
 
 
 def highest_scored_questions(spark: SparkSession, root: str) -> DataFrame:
