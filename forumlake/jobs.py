@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.catalog import CATALOG, TABLE_NAMES
-from forumlake.plans import activity, community, links, quality, questions, tags, users
+from forumlake.plans import activity, community, links, publish, quality, questions, tags, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
 from forumlake.sources import curated, ingest, xml_infer
 from forumlake.sources.tables import read_table, table_path
@@ -390,3 +390,14 @@ def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def linked_question_rank(spark: SparkSession, root: str) -> DataFrame:
     return links.linked_question_rank(_t(spark, root, "post_links"))
+
+
+# Publishing
+
+
+def publish_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    out = f"{output_root(spark)}/published/{digest}"
+    return publish.publish_analysis_tables(
+        spark, _t(spark, root, "posts"), _t(spark, root, "users"), _t(spark, root, "tags"), out, DEFAULT_RUN_DATE
+    )

@@ -1,0 +1,100 @@
+"""Unpacking dump archives into the dated raw area.
+
+Archives are read with the ``binaryFile`` source, one row per archive, and
+unpacked by ``mapInPandas`` on the executors, so many archives unpack in
+parallel.  Member paths are flattened to their base names; two members that
+flatten to the same name are refused before anything is written.  Each
+member is streamed to ``<raw_root>/<run_date>/<name>`` through
+``pyarrow.fs``, replacing an existing file, and the job returns a manifest
+of what was written.
+
+Zip and tar (optionally gzip, bzip2 or xz compressed) are read with the
+standard library.  ``binaryFile`` holds a whole archive in one row, which
+limits an archive to 2 GiB.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import sys
+import tarfile
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MEMBER_SCHEMA = "archive string, member string, file_name string, size bigint"
+MANIFEST_SCHEMA = "archive string, member string, file_name string, size bigint, path string"
+
+
+def _members(name: str, content: bytes):
+    """(member path, reader) for every regular file of the archive."""
+    buf = io.BytesIO(content)
+    if zipfile.is_zipfile(buf):
+        z = zipfile.ZipFile(buf)
+        for info in z.infolist():
+            if not info.is_dir():
+                yield info.filename, info.file_size, (lambda i=info: z.open(i))
+        return
+    buf.seek(0)
+    try:
+        t = tarfile.open(fileobj=buf, mode="r:*")
+    except tarfile.TarError as e:
+        raise ValueError(f"{name}: not a zip or tar archive") from e
+    for m in t.getmembers():
+        if m.isfile():
+            yield m.name, m.size, (lambda m=m: t.extractfile(m))
+
+
+def _list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        rows = []
+        for path, content in zip(b["path"], b["content"]):
+            for member, size, _ in _members(path, content):
+                rows.append((path, member, posixpath.basename(member), size))
+        yield pd.DataFrame(rows, columns=["archive", "member", "file_name", "size"])
+
+
+def _extract(target: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(target)
+        filesystem.create_dir(base, recursive=True)
+        for b in batches:
+            rows = []
+            for path, content in zip(b["path"], b["content"]):
+                for member, size, open_member in _members(path, content):
+                    name = posixpath.basename(member)
+                    dest = f"{base.rstrip('/')}/{name}"
+                    with open_member() as src, filesystem.open_output_stream(dest) as out:
+                        while chunk := src.read(1 << 20):
+                            out.write(chunk)
+                    rows.append((path, member, name, size, dest))
+            yield pd.DataFrame(rows, columns=["archive", "member", "file_name", "size", "path"])
+
+    return run
+
+
+def expand_archives(spark: SparkSession, archives: str | list[str], raw_root: str, run_date: str) -> DataFrame:
+    """Unpack every archive into ``<raw_root>/<run_date>/``; return the manifest."""
+    paths = [archives] if isinstance(archives, str) else list(archives)
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    listing = files.mapInPandas(_list, MEMBER_SCHEMA)
+    clashes = listing.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(5).collect()
+    if clashes:
+        names = ", ".join(r["file_name"] for r in clashes)
+        raise ValueError(f"archive members collide after flattening: {names}")
+    target = f"{raw_root.rstrip('/')}/{run_date}"
+    manifest = files.mapInPandas(_extract(target), MANIFEST_SCHEMA)
+    # Writing the manifest runs the extraction exactly once; readers of the
+    # returned table do not unpack again.
+    path = f"{target}/_manifest"
+    manifest.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
