@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from forumlake.catalog import CATALOG, TABLE_NAMES
-from forumlake.plans import activity, community, links, publish, quality, questions, tags, users
+from forumlake.plans import activity, community, links, models, publish, quality, questions, tags, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
 from forumlake.sources import curated, ingest, xml_infer
 from forumlake.sources.tables import read_table, table_path
@@ -401,3 +401,28 @@ def publish_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
     return publish.publish_analysis_tables(
         spark, _t(spark, root, "posts"), _t(spark, root, "users"), _t(spark, root, "tags"), out, DEFAULT_RUN_DATE
     )
+
+
+# Learned models
+
+
+def predict_question_closed(spark: SparkSession, root: str) -> DataFrame:
+    return models.predict_question_closed(_t(spark, root, "posts"), _t(spark, root, "users"), _t(spark, root, "comments"))
+
+
+def predict_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    return models.predict_acceptance(_t(spark, root, "posts"), _t(spark, root, "users"))
+
+
+def suggest_tags(spark: SparkSession, root: str) -> DataFrame:
+    return models.suggest_tags(_t(spark, root, "posts"), _t(spark, root, "tags"))
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.user_segments(
+        _t(spark, root, "users"),
+        _t(spark, root, "posts"),
+        _t(spark, root, "comments"),
+        _t(spark, root, "votes"),
+        _t(spark, root, "badges"),
+    )
