@@ -72,15 +72,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_iterations: int = 500,
-    check_every: int = 5,
+    tolerance: float = 1e-10,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """(node, rank) for the directed graph of ``edges`` (``src``, ``dst``).
 
     Nodes are every id in either column.  Repeated edges count once and
     self-loops are dropped.  Iterates until the L1 change of a round is
-    below ``tolerance``; ranks sum to 1.
+    below ``tolerance``; ranks sum to 1.  Each round's ranks are
+    checkpointed (a round reads the previous ranks twice, so an uncut plan
+    would double in size every round), and one small action over the
+    checkpoint measures the change and the rank held by nodes without
+    out-edges.
     """
     spark = edges.sparkSession
     nodes = _cut(
@@ -91,35 +94,35 @@ def pagerank(
         return spark.createDataFrame([], "node bigint, rank double")
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    out_links = _cut(links.join(degree, "src"))
+    out_links = _cut(links.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share")))
     has_out = degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = _cut(nodes.join(has_out, "node", "left").select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     teleport = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
-        shares = (
+    for _ in range(max_iterations):
+        inflow = (
             out_links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") / F.col("outdeg")).alias("inflow"))
+            .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
         base = teleport + damping * dangling / n
         new = (
-            ranks.select("node", "has_out", F.col("rank").alias("old"))
-            .join(shares, "node", "left")
+            ranks.join(inflow, "node", "left")
             .select(
                 "node",
                 "has_out",
-                "old",
                 (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                F.col("rank").alias("old"),
             )
         )
-        if i % check_every == 0 or i == max_iterations:
-            new = _cut(new)
-            delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-            ranks = new.select("node", "has_out", "rank")
-            if delta < tolerance:
-                break
-        else:
-            ranks = _cut(new.select("node", "has_out", "rank"))
+        new = _cut(new)
+        stats = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dangling"),
+        ).first()
+        ranks = new.select("node", "has_out", "rank")
+        dangling = stats["dangling"] or 0.0
+        if (stats["delta"] or 0.0) < tolerance:
+            break
     total = ranks.agg(F.sum("rank")).first()[0] or 1.0
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

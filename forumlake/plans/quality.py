@@ -8,6 +8,7 @@ the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,44 +29,42 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _as_text(c: Column, dtype: T.DataType) -> Column:
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _text_expr(expr: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return c.cast("string")
+        return f"date_format({expr}, 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
+    return f"CAST({expr} AS STRING)"
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: type, rows, NULLs, mean, deviation, extremes."""
+    """One row per column: type, rows, NULLs, mean, deviation, extremes.
+
+    The aggregate and the reshaping are written as SQL expressions, which
+    the JVM parses once; building thousands of column objects from Python
+    would cost more than running the query on a small table.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs = ["count(1) AS __rows"]
+    rows = []
     for i, f in enumerate(fields):
-        c = _q(f.name)
+        c = f"`{f.name.replace('`', '``')}`"
         numeric = isinstance(f.dataType, NUMERIC)
         aggs += [
-            F.count_if(c.isNull()).alias(f"__nulls{i}"),
-            (F.avg(c) if numeric else F.lit(None).cast("double")).alias(f"__mean{i}"),
-            (F.stddev_samp(c) if numeric else F.lit(None).cast("double")).alias(f"__sd{i}"),
-            _as_text(F.min(c), f.dataType).alias(f"__lo{i}"),
-            _as_text(F.max(c), f.dataType).alias(f"__hi{i}"),
+            f"count_if({c} IS NULL) AS __nulls{i}",
+            (f"CAST(avg({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)") + f" AS __mean{i}",
+            (f"CAST(stddev_samp({c}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)") + f" AS __sd{i}",
+            _text_expr(f"min({c})", f.dataType) + f" AS __lo{i}",
+            _text_expr(f"max({c})", f.dataType) + f" AS __hi{i}",
         ]
-    one_row = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("__rows").alias("n_rows"),
-                F.col(f"__nulls{i}").alias("n_nulls"),
-                F.col(f"__mean{i}").cast("double").alias("mean"),
-                F.col(f"__sd{i}").cast("double").alias("stddev"),
-                F.col(f"__lo{i}").alias("min_value"),
-                F.col(f"__hi{i}").alias("max_value"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return one_row.select(F.inline(per_column))
+        rows.append(
+            f"struct({_lit(table_name)} AS table_name, {_lit(f.name)} AS column_name, "
+            f"{_lit(f.dataType.simpleString())} AS data_type, __rows AS n_rows, __nulls{i} AS n_nulls, "
+            f"__mean{i} AS mean, __sd{i} AS stddev, __lo{i} AS min_value, __hi{i} AS max_value)"
+        )
+    return df.agg(*[F.expr(a) for a in aggs]).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -101,22 +100,13 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         required = CATALOG[name].required_columns
-        one_row = df.agg(
-            F.count(F.lit(1)).alias("__rows"), *[F.count_if(_q(c).isNull()).alias(f"__n{i}") for i, c in enumerate(required)]
-        )
-        per_column = F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col("__rows").alias("n_rows"),
-                    F.col(f"__n{i}").alias("n_nulls"),
-                    (F.col(f"__n{i}") == 0).alias("passed"),
-                )
-                for i, c in enumerate(required)
-            ]
-        )
-        frames.append(one_row.select(F.inline(per_column)))
+        aggs = ["count(1) AS __rows"] + [f"count_if(`{c}` IS NULL) AS __n{i}" for i, c in enumerate(required)]
+        rows = [
+            f"struct({_lit(name)} AS table_name, {_lit(c)} AS column_name, __rows AS n_rows, "
+            f"__n{i} AS n_nulls, __n{i} = 0 AS passed)"
+            for i, c in enumerate(required)
+        ]
+        frames.append(df.agg(*[F.expr(a) for a in aggs]).selectExpr(f"inline(array({', '.join(rows)}))"))
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -135,29 +125,35 @@ def check_round_trip(spark: SparkSession, tables: dict[str, DataFrame], scratch:
     ``same_stats``: rows, NULLs, extremes, mean and deviation are equal
     before and after (NULL equal to NULL).
     """
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+    def write(name: str) -> str:
+        path = f"{scratch.rstrip('/')}/{name}"
+        tables[name].write.mode("errorifexists").parquet(path)
+        return path
+
+    # The writes are independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        paths = dict(zip(tables, pool.map(write, list(tables))))
     frames = []
     for name, df in tables.items():
-        path = f"{scratch.rstrip('/')}/{name}"
-        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        df.write.mode("errorifexists").parquet(path)
-        back = spark.read.parquet(path)
-        before = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+        back = spark.read.parquet(paths[name])
         after = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(back.schema.fields)}
-        types = spark.createDataFrame(
-            [(name, n, after.get(n) == (i, t)) for i, n, t in before],
-            "table_name string, column_name string, same_type boolean",
-        )
+        same_type = {f.name: after.get(f.name) == (i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)}
         stats = ["n_rows", "n_nulls", "mean", "stddev", "min_value", "max_value"]
         p1 = profile_table(df, name).alias("a")
         p2 = profile_table(back, name).alias("b")
         same = reduce(lambda x, y: x & y, [F.col(f"a.{s}").eqNullSafe(F.col(f"b.{s}")) for s in stats])
-        compared = p1.join(p2, ["table_name", "column_name"], "left").select(
-            "table_name", "column_name", F.coalesce(same, F.lit(False)).alias("same_stats")
+        typed = F.create_map(*[x for c, ok in same_type.items() for x in (F.lit(c), F.lit(ok))])
+        frames.append(
+            p1.join(p2, ["table_name", "column_name"], "left").select(
+                "table_name",
+                "column_name",
+                F.coalesce(typed[F.col("column_name")], F.lit(False)).alias("same_type"),
+                F.coalesce(same, F.lit(False)).alias("same_stats"),
+            )
         )
-        frames.append(types.join(compared, ["table_name", "column_name"], "left"))
-    return reduce(lambda a, b: a.unionByName(b), frames).select(
-        "table_name", "column_name", "same_type", F.coalesce("same_stats", F.lit(False)).alias("same_stats")
-    )
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -115,9 +115,12 @@ def all_rejects(lines: DataFrame) -> DataFrame:
 
 def quarantine(spark: SparkSession, lines: DataFrame, out_root: str, run_date: str) -> DataFrame:
     """Write every catalog file's rejected lines to the date's quarantine."""
-    for spec in CATALOG.values():
+
+    def write(spec: TableSpec) -> None:
         path = snapshots.rejects_path(out_root, run_date, spec.name)
         rejected_lines(classify_lines(lines_of(lines, spec), spec)).write.mode("overwrite").parquet(path)
+
+    for_each_table(list(CATALOG.values()), write)
     return read_rejects(spark, out_root, run_date)
 
 
