@@ -116,14 +116,8 @@ def _chosen(posts: DataFrame) -> DataFrame:
     )
 
 
-def time_to_first_answer(posts: DataFrame) -> DataFrame:
-    """Every current question with its earliest answer and the whole seconds to it.
-
-    The earliest answer per question is found with one aggregate keyed by
-    ``parent_id`` (``min_by`` on (creation_date, id)), then joined to the
-    questions.
-    """
-    chosen = _chosen(posts)
+def _first_answers(chosen: DataFrame) -> DataFrame:
+    """Every current question with its earliest current answer (or NULLs)."""
     questions = chosen.where(F.col("post_type_id") == 1).select(
         F.col("id").alias("question_id"), F.col("creation_date").alias("asked")
     )
@@ -134,11 +128,22 @@ def time_to_first_answer(posts: DataFrame) -> DataFrame:
     )
     return questions.join(first, "question_id", "left").select(
         "question_id",
+        "asked",
         F.col("first.id").alias("first_answer_id"),
         seconds_between("asked", F.col("first.creation_date")).alias("seconds_to_first_answer"),
     )
 
 
+def time_to_first_answer(posts: DataFrame) -> DataFrame:
+    """Every current question with its earliest answer and the whole seconds to it.
+
+    The earliest answer per question is found with one aggregate keyed by
+    ``parent_id`` (the minimum of (creation_date, id)), then joined to the
+    questions.
+    """
+    return _first_answers(_chosen(posts)).drop("asked")
+
+
 TIME_TO_FIRST_ANSWER_SQL = f"""
 WITH c AS {_LATEST_POSTS_SQL},
 a AS (
@@ -180,12 +185,8 @@ ORDER BY 1
 def answer_latency_by_year(posts: DataFrame) -> DataFrame:
     """Per year of asking, exact nearest-rank median and 90th percentile of
     the seconds from a question to its first answer."""
-    ttfa = time_to_first_answer(posts).where(F.col("first_answer_id").isNotNull())
-    chosen_q = latest_versions(posts, ["id", "post_type_id", "creation_date"]).where(F.col("post_type_id") == 1)
-    with_year = ttfa.join(
-        chosen_q.select(F.col("id").alias("question_id"), utc_year("creation_date").cast("int").alias("year")),
-        "question_id",
-    )
+    answered = _first_answers(_chosen(posts)).where(F.col("first_answer_id").isNotNull())
+    with_year = answered.select(utc_year("asked").cast("int").alias("year"), "seconds_to_first_answer")
     qs = exact_quantiles(with_year, ["year"], "seconds_to_first_answer", {"p50_seconds": 0.5, "p90_seconds": 0.9})
     return qs.withColumnRenamed("n", "n_answered").select(
         "year", "n_answered", "p50_seconds", "p90_seconds"
