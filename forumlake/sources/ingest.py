@@ -35,13 +35,25 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def write_table_and_rejects(lines: DataFrame, spec: TableSpec, table_path: str, rejects_path: str) -> tuple[int, int]:
+class RejectedLines(ValueError):
+    """Raised by a strict ingest when a file has lines it cannot convert."""
+
+
+def write_table_and_rejects(
+    lines: DataFrame, spec: TableSpec, table_path: str, rejects_path: str, strict: bool = False
+) -> tuple[int, int]:
     """Parse one file's lines; write typed rows and rejects, replacing both.
 
-    Returns (typed rows written, lines rejected).
+    Returns (typed rows written, lines rejected).  With ``strict`` a file
+    with any rejected line raises before anything is written.
     """
     classified = classify_lines(lines_of(lines, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if strict:
+            bad = rejected_lines(classified).limit(3).collect()
+            if bad:
+                shown = "; ".join(f"line {r['line_no']}: {r['reason']}" for r in bad)
+                raise RejectedLines(f"{spec.file_name} has lines that do not convert ({shown})")
         lines.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         typed_records(classified, spec).write.mode("overwrite").parquet(table_path)
         rejected_lines(classified).write.mode("overwrite").parquet(rejects_path)
@@ -55,7 +67,7 @@ def write_table_and_rejects(lines: DataFrame, spec: TableSpec, table_path: str,
 
 
 def ingest_table(
-    spark: SparkSession, lines: DataFrame, spec: TableSpec, out_root: str, run_date: str
+    spark: SparkSession, lines: DataFrame, spec: TableSpec, out_root: str, run_date: str, strict: bool = False
 ) -> tuple[int, int]:
     """Ingest one file of the dump into the date's snapshot and quarantine."""
     return write_table_and_rejects(
@@ -63,6 +75,7 @@ def ingest_table(
         spec,
         snapshots.snapshot_path(out_root, run_date, spec.name),
         snapshots.rejects_path(out_root, run_date, spec.name),
+        strict,
     )
 
 
@@ -82,17 +95,20 @@ def files_present(lines: DataFrame) -> list[str]:
     return [s.file_name for s in CATALOG.values() if s.file_name in names]
 
 
-def ingest_dump(spark: SparkSession, lines: DataFrame, out_root: str, run_date: str) -> DataFrame:
+def ingest_dump(
+    spark: SparkSession, lines: DataFrame, out_root: str, run_date: str, strict: bool = False
+) -> DataFrame:
     """Convert every file of a dump into the date's typed tables.
 
     Writes each table and its rejects, then the manifest (one row per file
-    present: table name, typed rows, rejected lines) and returns it.
+    present: table name, typed rows, rejected lines) and returns it.  With
+    ``strict`` any rejected line stops the run and no manifest is written.
     """
     snapshots.check_run_date(run_date)
     specs = [BY_FILE[f] for f in files_present(lines)]
 
     def run(spec: TableSpec) -> tuple[str, int, int]:
-        return (spec.name, *ingest_table(spark, lines, spec, out_root, run_date))
+        return (spec.name, *ingest_table(spark, lines, spec, out_root, run_date, strict))
 
     counts = for_each_table(specs, run)
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
