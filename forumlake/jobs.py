@@ -426,3 +426,7 @@ def user_segments(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "votes"),
         _t(spark, root, "badges"),
     )
+
+
+def tag_wiki_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_wiki_coverage(_t(spark, root, "tags"), _t(spark, root, "posts"))

@@ -340,3 +340,56 @@ def approx_score_quantiles_by_tag(posts: DataFrame, accuracy: int = 10000) -> Da
         )
         .orderBy("tag")
     )
+
+
+TAG_EXCERPT, TAG_WIKI = 4, 5  # post types of a tag's excerpt and its wiki
+
+
+def tag_wiki_coverage(tags: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per tags row: whether its excerpt and wiki are current posts, and their length.
+
+    ``wiki_post_id`` is stored as text, so only values that are whole
+    numbers can point at a post.  The current excerpt and wiki posts are
+    reduced to (id, type, body length) before the join, so the join moves
+    three small columns of the posts side.
+    """
+    pages = (
+        latest_versions(posts, ["id", "post_type_id", "body"])
+        .where(F.col("post_type_id").isin(TAG_EXCERPT, TAG_WIKI))
+        .select("id", "post_type_id", F.char_length("body").alias("chars"))
+    )
+    excerpt = pages.where(F.col("post_type_id") == TAG_EXCERPT).select(
+        F.col("id").alias("excerpt_post_id"), F.lit(True).alias("e_found"), F.col("chars").alias("excerpt_chars")
+    )
+    wiki = pages.where(F.col("post_type_id") == TAG_WIKI).select(
+        F.col("id").alias("wiki_id"), F.lit(True).alias("w_found"), F.col("chars").alias("wiki_chars")
+    )
+    wiki_id = F.when(F.col("wiki_post_id").rlike(r"^[+-]?[0-9]{1,18}$"), F.col("wiki_post_id").cast("bigint"))
+    t = tags.select("id", "tag_name", "excerpt_post_id", wiki_id.alias("wiki_id"))
+    return (
+        t.join(excerpt, "excerpt_post_id", "left")
+        .join(wiki, "wiki_id", "left")
+        .select(
+            F.col("id").alias("tag_id"),
+            "tag_name",
+            F.coalesce("e_found", F.lit(False)).alias("has_excerpt"),
+            F.coalesce("w_found", F.lit(False)).alias("has_wiki"),
+            "excerpt_chars",
+            "wiki_chars",
+        )
+        .orderBy("tag_id")
+    )
+
+
+TAG_WIKI_COVERAGE_SQL = f"""
+WITH c AS {_LATEST_POSTS_SQL},
+e AS (SELECT id, length(body) AS chars FROM c WHERE post_type_id = 4),
+w AS (SELECT id, length(body) AS chars FROM c WHERE post_type_id = 5)
+SELECT t.id AS tag_id, t.tag_name, e.id IS NOT NULL AS has_excerpt, w.id IS NOT NULL AS has_wiki,
+       CAST(e.chars AS INTEGER) AS excerpt_chars, CAST(w.chars AS INTEGER) AS wiki_chars
+FROM tags t
+LEFT JOIN e ON e.id = t.excerpt_post_id
+LEFT JOIN w ON w.id = CASE WHEN regexp_full_match(t.wiki_post_id, '[+-]?[0-9]{{1,18}}')
+                           THEN CAST(t.wiki_post_id AS BIGINT) END
+ORDER BY 1
+"""
