@@ -4,8 +4,9 @@ Two ways in:
 
 * :func:`raw_lines` turns XML files into the ``(file_name, line_no, line)``
   lines the line-mode ingest consumes.  The text source splits large files
-  across tasks; line numbers come from ``zipWithIndex``, which numbers the
-  lines of each file in order with one extra pass over partition sizes.
+  across tasks, and ``line_no`` comes from ``monotonically_increasing_id``:
+  unique and increasing along each file (a file's splits are read in
+  order), but not dense, so it orders lines without an extra pass.
 * :func:`read_xml_document` reads files with Spark's ``xml`` source in
   document mode, for layouts that are not one record per line.  It runs in
   ``FAILFAST`` mode, so malformed XML stops the job instead of silently
@@ -33,12 +34,16 @@ LINE_SCHEMA = T.StructType(
 
 
 def raw_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines of each XML file, numbered from 1 within the file."""
+    """Lines of each XML file with an increasing, unique line number."""
     frames = []
     for path in paths:
-        text = spark.read.text(path).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("f"), "value")
-        numbered = text.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1] + 1, r[0][1]))
-        frames.append(spark.createDataFrame(numbered, LINE_SCHEMA))
+        frames.append(
+            spark.read.text(path).select(
+                F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                (F.monotonically_increasing_id() + 1).alias("line_no"),
+                F.col("value").alias("line"),
+            )
+        )
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
