@@ -67,4 +67,4 @@ def test_line_order_survives_many_splits(spark, scratch_dir):
         got = [r["line"] for r in back.orderBy("line_no").collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert got == [r["line"].lstrip("﻿") for r in lines.orderBy("line_no").collect()]
+    assert got == [r["line"].lstrip("\ufeff") for r in lines.orderBy("line_no").collect()]
