@@ -240,7 +240,7 @@ def first_badge_per_user(badges: DataFrame) -> DataFrame:
 
 
 FIRST_BADGE_PER_USER_SQL = """
-SELECT user_id, id AS badge_id, name, date, class FROM (
+SELECT user_id, id AS badge_id, name, timezone('UTC', date) AS date, class FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY date, id) AS r FROM badges)
 WHERE r = 1 ORDER BY 1
 """
@@ -265,7 +265,8 @@ def edits_per_post(post_history: DataFrame) -> DataFrame:
 EDITS_PER_POST_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) id, post_id, user_id, creation_date FROM post_history
            WHERE post_history_type_id IN (4, 5, 6, 24))
-SELECT post_id, COUNT(*) AS n_edits, COUNT(DISTINCT user_id) AS n_editors, MAX(creation_date) AS last_edit_date
+SELECT post_id, COUNT(*) AS n_edits, COUNT(DISTINCT user_id) AS n_editors,
+       timezone('UTC', MAX(creation_date)) AS last_edit_date
 FROM e GROUP BY 1 ORDER BY 1
 """
 

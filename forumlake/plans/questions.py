@@ -33,8 +33,11 @@ def latest_posts(posts: DataFrame) -> DataFrame:
     return latest_versions(posts)
 
 
+_POST_TIMESTAMPS = {"creation_date", "last_edit_date", "last_activity_date", "closed_date", "community_owned_date"}
+
 LATEST_POSTS_SQL = f"""
-SELECT {', '.join(POST_COLUMNS)} FROM {_LATEST_POSTS_SQL} ORDER BY id
+SELECT {', '.join(f"timezone('UTC', {c}) AS {c}" if c in _POST_TIMESTAMPS else c for c in POST_COLUMNS)}
+FROM {_LATEST_POSTS_SQL} ORDER BY id
 """
 
 

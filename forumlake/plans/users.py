@@ -30,7 +30,7 @@ def longest_tenure_users(users: DataFrame, k: int = 5) -> DataFrame:
 
 
 LONGEST_TENURE_USERS_SQL = f"""
-SELECT {', '.join(USER_COLUMNS)},
+SELECT {', '.join(f"timezone('UTC', {c}) AS {c}" if c.endswith("_date") else c for c in USER_COLUMNS)},
        CAST(epoch(date_trunc('second', last_access_date)) AS BIGINT)
          - CAST(epoch(date_trunc('second', creation_date)) AS BIGINT) AS tenure_seconds
 FROM users ORDER BY tenure_seconds DESC NULLS LAST, id ASC LIMIT 5
