@@ -430,3 +430,11 @@ def user_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_wiki_coverage(spark: SparkSession, root: str) -> DataFrame:
     return tags.tag_wiki_coverage(_t(spark, root, "tags"), _t(spark, root, "posts"))
+
+
+def answer_score_vs_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    return questions.answer_score_vs_acceptance(_t(spark, root, "posts"))
+
+
+def editor_activity(spark: SparkSession, root: str) -> DataFrame:
+    return community.editor_activity(_t(spark, root, "post_history"))

@@ -285,3 +285,38 @@ SELECT CAST(date_trunc('month', timezone('UTC', creation_date)) AS DATE) AS mont
        COUNT(DISTINCT id) AS n_events, COUNT(DISTINCT post_id) AS n_posts
 FROM post_history GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+SUGGESTED_EDIT = 24
+
+
+def editor_activity(post_history: DataFrame) -> DataFrame:
+    """Per UTC month and editing account: edit events, posts edited, and how
+    many of the events were applied suggested edits.
+
+    Events are the edit types (title, body, tag edits, applied suggestions),
+    each id once; events without an account are left out.
+    """
+    e = _distinct(
+        post_history.where(F.col("post_history_type_id").isin(*EDIT_TYPES) & F.col("user_id").isNotNull()),
+        ["post_id", "user_id", "creation_date", "post_history_type_id"],
+    )
+    return (
+        e.groupBy(utc_month("creation_date").alias("month"), "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_edits"),
+            F.count_distinct("post_id").alias("n_posts"),
+            F.count_if(F.col("post_history_type_id") == SUGGESTED_EDIT).alias("n_suggested"),
+        )
+        .orderBy("month", "user_id")
+    )
+
+
+EDITOR_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT ON (id) id, post_id, user_id, creation_date, post_history_type_id FROM post_history
+           WHERE post_history_type_id IN (4, 5, 6, 24) AND user_id IS NOT NULL)
+SELECT CAST(date_trunc('month', timezone('UTC', creation_date)) AS DATE) AS month, user_id,
+       COUNT(*) AS n_edits, COUNT(DISTINCT post_id) AS n_posts,
+       COUNT(*) FILTER (WHERE post_history_type_id = 24) AS n_suggested
+FROM e GROUP BY 1, 2 ORDER BY 1, 2
+"""

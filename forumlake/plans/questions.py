@@ -383,3 +383,49 @@ def title_word_counts(posts: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).alias("n_questions"))
         .orderBy(F.col("n_occurrences").desc(), "word")
     )
+
+
+def answer_score_vs_acceptance(posts: DataFrame) -> DataFrame:
+    """Per UTC year of answering: accepted and other answers, their mean and
+    exact nearest-rank median score.
+
+    An answer is accepted when its id is the accepted_answer_id of a current
+    question.  The median comes from the distributed radix select, so a
+    year holding most answers is never sorted in one task.
+    """
+    chosen = latest_versions(posts, ["id", "post_type_id", "accepted_answer_id", "creation_date", "score"])
+    accepted = (
+        chosen.where((F.col("post_type_id") == 1) & F.col("accepted_answer_id").isNotNull())
+        .select(F.col("accepted_answer_id").alias("id"), F.lit(True).alias("acc"))
+        .distinct()
+    )
+    answers = (
+        chosen.where(F.col("post_type_id") == 2)
+        .join(accepted, "id", "left")
+        .select(
+            utc_year("creation_date").cast("int").alias("year"),
+            F.coalesce("acc", F.lit(False)).alias("accepted"),
+            "score",
+        )
+    )
+    counts = answers.groupBy("year", "accepted").agg(
+        F.count(F.lit(1)).alias("n_answers"), F.avg("score").alias("mean_score")
+    )
+    medians = exact_quantiles(answers, ["year", "accepted"], "score", {"median_score": 0.5}).select(
+        "year", "accepted", F.col("median_score").cast("bigint").alias("median_score")
+    )
+    return counts.join(medians, ["year", "accepted"], "left").orderBy("year", "accepted")
+
+
+ANSWER_SCORE_VS_ACCEPTANCE_SQL = f"""
+WITH c AS {_LATEST_POSTS_SQL},
+acc AS (SELECT DISTINCT accepted_answer_id AS id FROM c WHERE post_type_id = 1 AND accepted_answer_id IS NOT NULL),
+a AS (SELECT CAST(year(timezone('UTC', c.creation_date)) AS INTEGER) AS year, acc.id IS NOT NULL AS accepted, c.score
+      FROM c LEFT JOIN acc ON acc.id = c.id WHERE c.post_type_id = 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, accepted ORDER BY score) AS pos,
+             COUNT(score) OVER (PARTITION BY year, accepted) AS n_scored FROM a)
+SELECT year, accepted, COUNT(*) AS n_answers, AVG(score) AS mean_score,
+       CAST(MAX(CASE WHEN score IS NOT NULL AND pos = CAST(ceil(0.5 * n_scored) AS BIGINT) THEN score END) AS BIGINT)
+         AS median_score
+FROM r GROUP BY 1, 2 ORDER BY 1, 2
+"""
