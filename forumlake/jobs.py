@@ -438,3 +438,7 @@ def answer_score_vs_acceptance(spark: SparkSession, root: str) -> DataFrame:
 
 def editor_activity(spark: SparkSession, root: str) -> DataFrame:
     return community.editor_activity(_t(spark, root, "post_history"))
+
+
+def linked_questions_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    return links.linked_questions_per_tag(_t(spark, root, "post_links"), _t(spark, root, "posts"))
