@@ -1,0 +1,63 @@
+import io
+import os
+import tarfile
+import zipfile
+
+import pytest
+
+from forumlake import jobs
+from forumlake.plans import publish
+from forumlake.sources import snapshots
+from forumlake.sources.archives import expand_archives
+from tests.conftest import data_root
+
+
+def _zip(path, members):
+    with zipfile.ZipFile(path, "w") as z:
+        for name, text in members.items():
+            z.writestr(name, text)
+
+
+def _tar(path, members):
+    with tarfile.open(path, "w:gz") as t:
+        for name, text in members.items():
+            data = text.encode()
+            info = tarfile.TarInfo(name)
+            info.size = len(data)
+            t.addfile(info, io.BytesIO(data))
+
+
+def test_members_are_flattened_and_replaced(spark, scratch_dir):
+    # made-up archive contents for the test
+    a = os.path.join(scratch_dir, "a.zip")
+    b = os.path.join(scratch_dir, "b.tar.gz")
+    _zip(a, {"dump/Posts.xml": "<posts/>\n", "Users.xml": "<users/>\n"})
+    _tar(b, {"x/y/Tags.xml": "<tags/>\n"})
+    raw = os.path.join(scratch_dir, "raw")
+    rows = {r["file_name"]: r for r in expand_archives(spark, [a, b], raw, "2023-01-19").collect()}
+    assert set(rows) == {"Posts.xml", "Users.xml", "Tags.xml"}
+    assert open(os.path.join(raw, "2023-01-19", "Tags.xml")).read() == "<tags/>\n"
+    _zip(a, {"dump/Posts.xml": "<posts>new</posts>\n", "Users.xml": "<users/>\n"})
+    expand_archives(spark, [a, b], raw, "2023-01-19").collect()
+    assert open(os.path.join(raw, "2023-01-19", "Posts.xml")).read() == "<posts>new</posts>\n"
+
+
+def test_colliding_members_are_refused(spark, scratch_dir):
+    a = os.path.join(scratch_dir, "a.zip")
+    _zip(a, {"one/Posts.xml": "1", "two/Posts.xml": "2"})
+    raw = os.path.join(scratch_dir, "raw")
+    with pytest.raises(ValueError, match="collide"):
+        expand_archives(spark, a, raw, "2023-01-19")
+    assert not os.path.exists(os.path.join(raw, "2023-01-19", "Posts.xml"))
+
+
+def test_publishing_replaces_only_its_date(spark, scratch_dir):
+    root = os.path.join(data_root(), "sf0.01")
+    t = {n: jobs._t(spark, root, n) for n in ("posts", "users", "tags")}
+    first = publish.publish_analysis_tables(spark, t["posts"], t["users"], t["tags"], scratch_dir, "2023-01-18")
+    counts = {r["result_name"]: r["n_rows"] for r in first.collect()}
+    assert len(counts) == 15 and counts["question_acceptance"] == 1 and counts["top_tags"] == 15
+    again = publish.publish_analysis_tables(spark, t["posts"], t["users"], t["tags"], scratch_dir, "2023-01-19")
+    assert {r["result_name"]: r["n_rows"] for r in again.collect()} == counts
+    kept = snapshots.read_snapshot(spark, scratch_dir, "2023-01-18", "top_tags_by_year")
+    assert kept.columns == ["year", "tag_1", "tag_2", "tag_3", "tag_4", "tag_5"]
