@@ -65,10 +65,14 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def _batch_writer(out: str):
+    """Writes each micro-batch to its own ``_batch_id=<n>`` folder.
+
+    A replayed batch overwrites its folder, and readers get the batch id
+    back as a partition column.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out}/{BATCH_COLUMN}={batch_id}"
-        )
+        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
