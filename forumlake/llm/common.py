@@ -54,3 +54,19 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) ->
     near = rows.join(few, key)
     far = rows.join(few.select(key), key, "left_anti").join(groups.where(~hot).drop("n"), key)
     return near.unionByName(far)
+
+
+def span_string(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the given kinds, a digest of their spans, and all spans as text."""
+
+    def of(*wanted: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in kinds]
+    base = of(*kinds)
+    return found.select("doc_id", *counts, F.sha2(span_string(base), 256).alias("base_sha256"), span_string(F.col("spans")).alias("spans"))

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.llm import mixing, token_files, url_filter, warc
-from forumlake.llm.common import scratch_path
+from forumlake.llm.common import scratch_path, span_digests
+from forumlake.llm.decontaminate import find_benchmark_passages
+from forumlake.llm.line_quality import judge_documents
+from forumlake.llm.personal_data import find_personal_data
+from forumlake.llm.secret_scan import find_secrets
 from forumlake.sources.tables import read_table
 
 END_ID = 2
@@ -44,3 +48,29 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed."""
     return url_filter.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in all documents, as counts, digest and spans."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    return span_digests(found, ("email", "ip", "card", "phone"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in all documents, as counts, digest and spans."""
+    return span_digests(find_secrets(read_table(spark, root, "documents")), ("assign", "access", "hex"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark words and items in each document."""
+    found = find_benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    digest = F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict for each document."""
+    found = judge_documents(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_common_words")

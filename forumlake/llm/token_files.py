@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,35 +39,71 @@ HEADER = np.dtype([(n, "<u8") for n in ("part", "before", "docs", "tokens", "ran
 #: A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 2_000_000
 #: Text pieces whose ids a worker remembers.
-CACHED_PIECES = 700_000
-#: A single space between two non-spaces: no token of a byte-level BPE spans it from the left.
+CACHED_PIECES = 500_000
+#: At a space after a non-space a token of a byte-level BPE always begins; it takes in only what follows.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
+#: A space within longer white space, whose tokens depend on what surrounds it.
+UNSURE = re.compile(r"(?:^|\s) (?:\s|$)")
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:;=?@\[-`{}~"
+#: Words, marks and single line feeds, each of which a byte-level BPE keeps apart.  Apostrophes and ``<|`` can join them.
+PLAIN = re.compile(rf"(?: ?[{LETTERS}]++|[{MARKS}]++|\n(?!\n))++")
+PART = re.compile(rf" ?[{LETTERS}]+|[{MARKS}]+|\n")
 LENGTHS = np.array([[1 + (c >> 2 * i & 3) for i in range(4)] for c in range(256)], np.uint8)
 
 READ_SCHEMA = "part long, start_in_part long, doc_id long, n_tokens long, ids_crc32 long"
 
 
+class Pieces(dict):
+    """Text piece -> its ids as bytes; a piece follows a space that belongs to it.
+
+    Remembers the first CACHED_PIECES pieces, the frequent ones among them,
+    and works the rest out each time.  Plain pieces are cut into words here
+    and only their words go through the model; the tokenizer cuts the rest.
+    """
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.tokenize, self.words, self.symbols = tokenizer, tokenizer.model.tokenize, {}, {}
+
+    def symbol(self, char: str) -> str:
+        """The model's symbols for the bytes of a character."""
+        if char not in self.symbols:
+            self.symbols[char] = self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0]
+        return self.symbols[char]
+
+    def encode(self, text: str) -> bytes:
+        if not PLAIN.fullmatch(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        out = []
+        for word in PART.findall(text):
+            if (ids := self.words.get(word)) is None:
+                ids = array("I", [t.id for t in self.tokenize("".join(map(self.symbol, word)))]).tobytes()
+                if len(self.words) < CACHED_PIECES:
+                    self.words[word] = ids
+            out.append(ids)
+        return b"".join(out)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(" " + piece)
+        if len(self) < CACHED_PIECES:
+            self[piece] = ids
+        return ids
+
+
 @lru_cache(1)
-def piece_encoder(path: str):
-    """Encodes texts piece by piece, remembering frequent pieces."""
+def piece_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Encodes a text piece by piece with the byte-level BPE of a tokenizer file."""
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_file(path), {}
+    tokenizer = Tokenizer.from_file(path)
+    known = Pieces(tokenizer)
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        split = []
-        for text in texts:
+    def encode(text: str) -> np.ndarray:
+        if UNSURE.search(text):
             first, *rest = BREAK.split(text)
-            split.append([first, *[" " + x for x in rest]])
-        new = list({x for pieces in split for x in pieces if x not in known})
-        fresh = {x: np.array(e.ids, "<u4").tobytes() for x, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(known) < CACHED_PIECES:
-            known.update(fresh)
-            found = known
         else:
-            found = None
-        get = found.__getitem__ if found is not None else lambda x: known.get(x) or fresh.get(x, b"")
-        return [np.frombuffer(b"".join(map(get, pieces)), "<u4") for pieces in split]
+            first, *rest = text.split(" ")
+        return np.frombuffer(known.encode(first) + b"".join(map(known.__getitem__, rest)), "<u4")
 
     return encode
 
@@ -74,11 +111,11 @@ def piece_encoder(path: str):
 def pack_block(part: int, before: int, doc_ids: list[int | None], docs: list[np.ndarray]) -> bytes:
     """One block without its closing line feed."""
     ids = np.concatenate(docs) if docs else np.empty(0, "<u4")
-    used, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(order), np.uint32)
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), np.uint32)
     rank_of[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = rank_of[inverse]
+    ranks = rank_of[ids]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     control = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     control[: len(ids)] = extra
@@ -95,7 +132,7 @@ def pack_block(part: int, before: int, doc_ids: list[int | None], docs: list[np.
         (
             MAGIC,
             head.tobytes(),
-            used[order].astype("<u4").tobytes(),
+            order.astype("<u4").tobytes(),
             np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
             bytes(x is None for x in doc_ids),
             np.array([len(x) for x in docs], "<u4").tobytes(),
@@ -151,15 +188,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             return pa.record_batch({"value": pa.array([pack_block(part, before, ids, found)], pa.binary())})
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                some = batch.slice(i, 256)
-                for doc_id, tokens in zip(some["id"].to_pylist(), encode(some["text"].to_pylist())):
-                    ids.append(doc_id)
-                    found += [np.concatenate((tokens, end))]
-                    held += len(tokens) + 1
-                    if held >= BLOCK_TOKENS:
-                        yield closed()
-                        before, held, ids, found = before + held, 0, [], []
+            for doc_id, text in zip(batch["id"], batch["text"]):
+                tokens = encode(text.as_py())
+                ids.append(doc_id.as_py())
+                found.append(np.concatenate((tokens, end)))
+                held += len(tokens) + 1
+                if held >= BLOCK_TOKENS:
+                    yield closed()
+                    before, held, ids, found = before + held, 0, [], []
         if ids:
             yield closed()
 
