@@ -1,11 +1,12 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Both algorithms are rounds of joins and aggregates over an edge list; no
-vertex's neighbourhood is ever collected into one row or task (a hub's
-edges are reduced with partial aggregates, and adaptive execution splits
-a skewed join partition).  Each round's result is checkpointed to the
-shared checkpoint folder, which cuts the lineage so that a lost executor
-recomputes at most one round.
+vertex's neighbourhood is ever collected into one row or task: a hub's
+edges are reduced with partial aggregates, and its minimum is broadcast to
+them (:mod:`forumlake.operators.skew`).  Each round's result is written to
+the shared checkpoint folder, which cuts the lineage so that a lost
+executor recomputes at most one round; tables of earlier rounds are
+deleted once they are superseded.
 
 * :func:`connected_components` alternates the large-star and small-star
   operations (Kiveris et al., "Connected Components in MapReduce and
@@ -17,31 +18,50 @@ recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.session import checkpoint_root
+from forumlake.operators.skew import attach_groups
+from forumlake.session import checkpoint_root, fresh_folder
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _store(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` written to a new folder of shared storage and read back, and the folder."""
+    path = fresh_folder(checkpoint_root(df.sparkSession), "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def _drop(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by :func:`_store`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each edge (u, v) with ``m``, the smallest of u and all its neighbours."""
+    low = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    return attach_groups(edges, low, "u", edges.count())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(low, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return _lowest(both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = down.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    j = down.join(low, "u")
+    j = _lowest(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")))
     members = j.select(F.col("v").alias("u"), "m").unionByName(j.select("u", "m"))
     return members.where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether the edges form stars: every vertex points at one other, which points nowhere."""
+    repeated = edges.groupBy("u").count().where("count > 1").select("u")
+    chained = edges.join(edges.select(F.col("u").alias("v")).distinct(), "v", "left_semi").select("u")
+    return repeated.unionByName(chained).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component) for every node of the undirected edge list.
 
@@ -49,18 +69,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     smallest node id of the component; a node with only self-loops is its
     own component.
     """
+    spark = edges.sparkSession
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    e = _cut(
+    e, path = _store(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
         .distinct()
     )
     for _ in range(max_rounds):
-        e = _cut(_small_star(_large_star(e)))
-        # Converged when the edges form stars: no edge points at a vertex
-        # that itself points somewhere.
-        unsettled = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi").limit(1).count()
-        if unsettled == 0:
+        large, large_path = _store(_large_star(e))
+        small, small_path = _store(_small_star(large))
+        _drop(spark, path)
+        _drop(spark, large_path)
+        e, path = small, small_path
+        if _settled(e):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -79,14 +101,15 @@ def pagerank(
 
     Nodes are every id in either column.  Repeated edges count once and
     self-loops are dropped.  Iterates until the L1 change of a round is
-    below ``tolerance``; ranks sum to 1.  Each round's ranks are
-    checkpointed (a round reads the previous ranks twice, so an uncut plan
+    below ``tolerance`` and raises if that takes more than
+    ``max_iterations`` rounds; ranks sum to 1.  Each round's ranks are
+    stored (a round reads the previous ranks twice, so an uncut plan
     would double in size every round), and one small action over the
-    checkpoint measures the change and the rank held by nodes without
+    table measures the change and the rank held by nodes without
     out-edges.
     """
     spark = edges.sparkSession
-    nodes = _cut(
+    nodes, _ = _store(
         edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
@@ -94,9 +117,9 @@ def pagerank(
         return spark.createDataFrame([], "node bigint, rank double")
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    out_links = _cut(links.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share")))
+    out_links, _ = _store(links.join(degree, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("share")))
     has_out = degree.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = _cut(nodes.join(has_out, "node", "left").select("node", "has_out", F.lit(1.0 / n).alias("rank")))
+    ranks, path = _store(nodes.join(has_out, "node", "left").select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
     teleport = (1.0 - damping) / n
     for _ in range(max_iterations):
@@ -115,14 +138,17 @@ def pagerank(
                 F.col("rank").alias("old"),
             )
         )
-        new = _cut(new)
+        new, new_path = _store(new)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))).alias("dangling"),
         ).first()
-        ranks = new.select("node", "has_out", "rank")
+        _drop(spark, path)
+        ranks, path = new.select("node", "has_out", "rank"), new_path
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_iterations} rounds")
     total = ranks.agg(F.sum("rank")).first()[0] or 1.0
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from forumlake.operators.graph import connected_components, pagerank
 from forumlake.plans.links import duplicate_clusters
@@ -36,6 +37,34 @@ def test_components_match_union_find(spark):
     assert got == _components(edges, nodes)
 
 
+def test_a_vertex_between_two_roots_joins_them(spark):
+    edges = [(0, 6), (2, 9), (5, 9), (6, 8), (7, 8), (7, 9)]
+    got = sorted(tuple(r) for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect())
+    assert got == [(n, 0) for n in (0, 2, 5, 6, 7, 8, 9)]
+
+
+def test_many_small_random_graphs_match_union_find(spark):
+    rng = random.Random(8)
+    edges = []
+    for graph in range(400):  # side by side in one edge list, each with its own ids
+        n, at = rng.randint(3, 12), 100 * graph
+        edges += [(at + rng.randrange(n), at + rng.randrange(n)) for _ in range(rng.randint(2, 14))]
+    found = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert len(found) == len({r["node"] for r in found})
+    assert {r["node"]: r["component"] for r in found} == _components(edges, {x for e in edges for x in e})
+
+
+def test_a_hub_is_one_component(spark):
+    edges = spark.range(1, 5000).selectExpr("id as src", "0L as dst")
+    assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_ranks_that_do_not_converge_raise(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3)], "src bigint, dst bigint")
+    with pytest.raises(RuntimeError):
+        pagerank(edges, max_iterations=2)
+
+
 def test_duplicate_clusters_use_duplicate_links_only(spark):
     rows = [(1, 10, 11, 3), (2, 11, 12, 3), (3, 12, 13, 1), (4, 20, 20, 3), (5, 12, 10, 3)]
     links = spark.createDataFrame(rows, "id bigint, post_id bigint, related_post_id bigint, link_type_id int")
