@@ -37,25 +37,6 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-#: A group counts as hot if it holds more than this share of all rows, so there are fewer hot groups than its inverse.
-HOT_SHARE = 1e-4
-
-
-def attach_groups(rows: DataFrame, groups: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Inner-join ``rows`` with one row per group, whatever the groups' sizes.
-
-    ``groups`` has ``key``, the group's row count ``n`` and the columns to
-    attach.  Hot groups number fewer than 1 / HOT_SHARE, so they are
-    broadcast and their rows stay where they are; no other group is large
-    enough to burden a task of the ordinary join.
-    """
-    hot = F.col("n") > n_rows * HOT_SHARE
-    few = F.broadcast(groups.where(hot).drop("n"))
-    near = rows.join(few, key)
-    far = rows.join(few.select(key), key, "left_anti").join(groups.where(~hot).drop("n"), key)
-    return near.unionByName(far)
-
-
 def span_string(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
