@@ -11,6 +11,7 @@ from forumlake.llm import mixing, token_files, url_filter, warc
 from forumlake.llm.common import scratch_path, span_digests
 from forumlake.llm.decontaminate import find_benchmark_passages
 from forumlake.llm.line_quality import judge_documents
+from forumlake.llm.near_duplicates import duplicate_classes
 from forumlake.llm.personal_data import find_personal_data
 from forumlake.llm.secret_scan import find_secrets
 from forumlake.sources.tables import read_table
@@ -74,3 +75,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality counts and verdict for each document."""
     found = judge_documents(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_common_words")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return duplicate_classes(read_table(spark, root, "documents")).select("doc_id", "class_id")
