@@ -33,6 +33,12 @@ def text_version(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and text are in ``found`` (``doc_id``, ``text_version``)."""
+    bad = found.select(F.col("doc_id").alias("_id"), F.col("text_version").alias("_version"))
+    return docs.join(bad, docs.doc_id.eqNullSafe(bad["_id"]) & (text_version(docs.text) == bad["_version"]), "left_anti")
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import stored
+from forumlake.llm.common import stored, text_version, without
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Letters, digits and everything beyond ASCII, after lower-casing.
@@ -57,7 +57,7 @@ def find_benchmark_passages(
 ) -> DataFrame:
     """Every row of ``docs`` with the benchmark words and items in it.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words within an occurrence of
+    Returns ``doc_id``, ``text_version``, ``n_words``, ``n_hit`` (words within an occurrence of
     a window) and ``item_ids`` (sorted as strings).  An item shorter than
     ``window`` is one window; null and empty items have none.  A null text
     has no words.  Rows that repeat an id are judged each; other columns are
@@ -67,7 +67,7 @@ def find_benchmark_passages(
     n_windows = windows.count()
     blocks = max(1, -(-n_windows // BLOCK_WINDOWS))
     widths = [r[0] for r in windows.select(F.least(F.lit(SHINGLE), F.size("window"))).distinct().collect()] or [SHINGLE]
-    rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text_version(F.col(text_col)).alias("text_version"), words_of(F.col(text_col)).alias("words"))
 
     def block(df: DataFrame, i: int) -> DataFrame:
         return df if blocks == 1 else df.where(F.pmod("window_id", F.lit(blocks)) == i)
@@ -93,12 +93,18 @@ def find_benchmark_passages(
     def hits(i: int) -> DataFrame:
         fits = (F.col("shingle") == F.col("prefix")) & (start >= 0) & (start + length <= F.size("words")) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
         found = placed.join(F.broadcast(block(prefixes, i)), fits, "left").where("window is not null or at is null or at = 0")
-        return found.select("row", "doc_id", F.size("words").alias("n_words"), start.alias("start"), (start + length).alias("end"), "items")
+        return found.select("row", "doc_id", "text_version", F.size("words").alias("n_words"), start.alias("start"), (start + length).alias("end"), "items")
 
     found = reduce(DataFrame.unionByName, map(hits, range(blocks)))
     in_order = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(in_order), F.lit(0))))
     per_doc = found.withColumn("new", F.coalesce(covered, F.lit(0))).groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.max("n_words").cast("long").alias("n_words"), F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")
+        F.first("doc_id").alias("doc_id"), F.first("text_version").alias("text_version"), F.max("n_words").cast("long").alias("n_words"), F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")
     )
     return per_doc.drop("row")
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without the rows that hold a window of a benchmark item; same columns.  Expects ``doc_id`` and ``text``."""
+    found = find_benchmark_passages(docs, items, window).where("n_hit > 0").select("doc_id", "text_version")
+    return without(docs, stored(found, "contaminated"))

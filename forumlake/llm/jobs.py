@@ -13,6 +13,7 @@ from forumlake.llm.decontaminate import find_benchmark_passages
 from forumlake.llm.line_quality import judge_documents
 from forumlake.llm.near_duplicates import duplicate_classes
 from forumlake.llm.personal_data import find_personal_data
+from forumlake.llm.repeated_text import remove_repeats
 from forumlake.llm.secret_scan import find_secrets
 from forumlake.sources.tables import read_table
 
@@ -80,3 +81,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return duplicate_classes(read_table(spark, root, "documents")).select("doc_id", "class_id")
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What removing repeated passages leaves of each document."""
+    found = remove_repeats(read_table(spark, root, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    counts = [F.col("n_bytes").cast("long").alias("n_bytes"), removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans")]
+    return found.select("doc_id", *counts, F.sha2("kept", 256).alias("kept_sha256"))

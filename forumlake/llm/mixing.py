@@ -78,3 +78,17 @@ def mix_sources(
     joined = placed.join(plan, placed.source.eqNullSafe(plan.of) & (placed.slice == plan["at"]))
     part = F.greatest(F.lit(0), F.least("size", F.col("left") - F.col("before") - F.col("up_to") + F.col("size")))
     return joined.select("doc_id", "text_version", "size", "source_size", "target", "copies", part.alias("part"))
+
+
+def apply_mix(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it; same columns.
+
+    Documents stay whole: the one at the cut is taken if at least half of it
+    is within the budget.  Rows that repeat both id and text share their
+    copies evenly.  Expects ``doc_id``, ``source`` and ``text``.
+    """
+    whole = F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")
+    plan = mix_sources(docs, **options).select("doc_id", "text_version", whole.alias("times"))
+    plan = stored(plan.groupBy("doc_id", "text_version").agg(F.round(F.avg("times")).cast("int").alias("times")), "mix").withColumnsRenamed({"doc_id": "_id", "text_version": "_version"})
+    taken = docs.join(plan, docs.doc_id.eqNullSafe(plan["_id"]) & (text_version(docs.text) == plan["_version"])).where("times > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)

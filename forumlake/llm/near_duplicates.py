@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import stored, text_version
+from forumlake.llm.common import stored, text_version, without
+from forumlake.llm.hashing import GOLDEN, MIX_2, U64, mixed, substring_hashes
 from forumlake.operators.graph import connected_components
 from forumlake.operators.skew import attach_groups
 
@@ -36,9 +37,6 @@ BANDS, BAND = 25, 5
 #: Coordinates added to a band to cut its bucket.
 FINER = 6
 
-U64 = np.uint64
-GOLDEN, MIX_1, MIX_2 = U64(0x9E3779B97F4A7C15), U64(0xBF58476D1CE4E5B9), U64(0x94D049BB133111EB)
-INVERSE = U64(pow(int(GOLDEN), -1, 1 << 64))
 SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
 
@@ -47,36 +45,13 @@ COARSE_AT = np.arange(BANDS * BAND).reshape(BANDS, BAND)
 FINE_AT = np.c_[COARSE_AT, BANDS * BAND + np.arange(BANDS * FINER).reshape(BANDS, FINER)]
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A bijective hash of 64-bit numbers."""
-    x = (x ^ x >> U64(30)) * MIX_1
-    x = (x ^ x >> U64(27)) * MIX_2
-    return x ^ x >> U64(31)
-
-
-class Powers:
-    """Powers of GOLDEN and of its inverse, as far as the longest text needs."""
-
-    up = down = np.ones(1, U64)
-
-    @classmethod
-    def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = 1 << n.bit_length()
-            cls.up = np.cumprod(np.r_[U64(1), np.full(size - 1, GOLDEN)], dtype=U64)
-            cls.down = np.cumprod(np.r_[U64(1), np.full(size - 1, INVERSE)], dtype=U64)
-        return cls.up, cls.down
-
-
 def word_hashes(text: str) -> np.ndarray:
-    """A hash per word, from differences of the running sums of bytes times powers."""
+    """A hash per word."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     space = np.r_[True, SPACES[data], True]
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = Powers.to(len(data) + 1)
-    sums = np.r_[U64(0), np.cumsum((data.astype(U64) + U64(1)) * up[: len(data)], dtype=U64)]
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
+    return substring_hashes(data, starts, ends)
 
 
 def unit_elements(text: str) -> np.ndarray:
@@ -197,9 +172,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     classes = stored(duplicate_classes(docs, similarity), "classes").where("doc_id is not null")
     others = stored(classes.where("doc_id != class_id").select("doc_id", "text_version").distinct(), "near-copies")
     repeated = stored(classes.groupBy("doc_id", "text_version").count().where("count > 1").drop("count"), "repeated-rows")
-    marked = docs.withColumn("text_version", text_version(F.col("text")))
-    left = marked.join(others, ["doc_id", "text_version"], "left_anti")
+    left = without(docs, others)
     if not repeated.isEmpty():
-        once = left.join(repeated, ["doc_id", "text_version"], "left_semi").dropDuplicates(["doc_id", "text_version"])
-        left = left.join(repeated, ["doc_id", "text_version"], "left_anti").unionByName(once)
-    return left.select(*docs.columns)
+        again = left.withColumn("_version", text_version(F.col("text"))).join(repeated.withColumnRenamed("text_version", "_version"), ["doc_id", "_version"], "left_semi")
+        left = without(left, repeated).unionByName(again.dropDuplicates(["doc_id", "_version"]).select(*docs.columns))
+    return left
