@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import WORD, stored, text_version
+from forumlake.llm.common import WORD, small_side, stored, text_version
 from forumlake.operators.skew import attach_groups
 
 WORDS = re.compile(WORD)
@@ -132,7 +132,7 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
     """
     judged = judge_documents(docs, **options).where("not kept or common_lines is not null")
     changes = stored(judged.select(F.col("doc_id").alias("id"), F.col("text_version").alias("version"), "kept", "common_lines").distinct(), "rejected")
-    rows = docs.join(changes, docs.doc_id.eqNullSafe(changes.id) & (text_version(docs.text) == changes.version), "left").where("kept is null or kept")
+    rows = docs.join(small_side(changes), docs.doc_id.eqNullSafe(changes.id) & (text_version(docs.text) == changes.version), "left").where("kept is null or kept")
     left = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("common_lines", at))
     text = F.when(F.col("common_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     rows = rows.withColumn("text", text)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import WORD, stored, text_version
+from forumlake.llm.common import WORD, small_side, stored, text_version
 
 #: Rows of one running sum; a source's key range is cut into as many slices as that takes.
 SLICE_ROWS = 1000
@@ -90,5 +90,5 @@ def apply_mix(docs: DataFrame, **options) -> DataFrame:
     whole = F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")
     plan = mix_sources(docs, **options).select("doc_id", "text_version", whole.alias("times"))
     plan = stored(plan.groupBy("doc_id", "text_version").agg(F.round(F.avg("times")).cast("int").alias("times")), "mix").withColumnsRenamed({"doc_id": "_id", "text_version": "_version"})
-    taken = docs.join(plan, docs.doc_id.eqNullSafe(plan["_id"]) & (text_version(docs.text) == plan["_version"])).where("times > 0")
+    taken = docs.join(small_side(plan), docs.doc_id.eqNullSafe(plan["_id"]) & (text_version(docs.text) == plan["_version"])).where("times > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)

@@ -17,7 +17,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import stored, text_version
+from forumlake.llm.common import small_side, stored, text_version
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
         held = index.groupBy("doc_id", "text_version").agg(F.collect_set("trigram").alias("grams"))
         to_try = F.array_compact(F.array(*[F.when(satisfied(q, F.col("grams")), F.lit(k)) for k, q in queries.items()]))
         candidates = stored(held.select(F.col("doc_id").alias("id"), F.col("text_version").alias("version"), to_try.alias("rules")).where("size(rules) > 0"), "candidates")
-        rows = rows.join(candidates, rows.doc_id.eqNullSafe(candidates.id) & (rows.text_version == candidates.version), "left")
+        rows = rows.join(small_side(candidates), rows.doc_id.eqNullSafe(candidates.id) & (rows.text_version == candidates.version), "left")
     found = []
     for order, rule in enumerate(rules):
         wanted = F.array_contains("rules", rule.kind) if rule.kind in queries else F.col("text").rlike(rule.pattern)

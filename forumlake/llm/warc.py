@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import stored
+from forumlake.llm.common import small_side, stored
 from forumlake.operators.skew import attach_groups
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -87,7 +87,7 @@ def write_archives(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload")
     ).withColumn("digest", F.unhex(F.sha1("payload")))
     firsts = stored(first_holders(rows, min_bytes), "revisits").select(F.col("page_id").alias("id"), F.col("digest").alias("of"), "first_id", F.lit(True).alias("revisit"))
-    rows = rows.join(firsts, rows.page_id.eqNullSafe(firsts.id) & (rows.digest == firsts.of), "left")
+    rows = rows.join(small_side(firsts), rows.page_id.eqNullSafe(firsts.id) & (rows.digest == firsts.of), "left")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
