@@ -243,6 +243,14 @@ def first_badge_per_user(spark: SparkSession, root: str) -> DataFrame:
     return community.first_badge_per_user(_t(spark, root, "badges"))
 
 
+def badge_latency_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return community.badge_latency_by_class(_t(spark, root, "badges"), _t(spark, root, "users"))
+
+
+def first_comment_latency(spark: SparkSession, root: str) -> DataFrame:
+    return community.first_comment_latency(_t(spark, root, "posts"), _t(spark, root, "comments"))
+
+
 def edits_per_post(spark: SparkSession, root: str) -> DataFrame:
     return community.edits_per_post(_t(spark, root, "post_history"))
 

@@ -13,9 +13,9 @@ radix select instead:
    digit whose cumulative count covers the remaining rank.  The running
    total of a level never covers more than 65,536 digits per group.
 
-The per-group target table is joined to the data; it is broadcast when the
-number of groups is at most ``broadcast_groups`` (checked with one count),
-otherwise a shuffle join is planned and adaptive execution splits skew.
+The narrow (group, value) rows are checkpointed once, so no level repeats
+the work that made them.  Spark chooses how the per-group target table is
+joined to them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlake.session import checkpoint_root
+
 _DIGIT_BITS = 16
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 
@@ -34,7 +36,6 @@ def exact_quantiles(
     group_cols: list[str],
     value_col: str,
     targets: dict[str, float],
-    broadcast_groups: int = 100_000,
 ) -> DataFrame:
     """Per group: ``n`` (non-NULL values) and one column per named quantile.
 
@@ -43,11 +44,13 @@ def exact_quantiles(
     """
     g = list(group_cols)
     data = df.where(F.col(value_col).isNotNull()).select(*g, F.col(value_col).cast("long").alias("_v"))
+    checkpoint_root(df.sparkSession)
+    data = data.checkpoint(eager=True)
     stats = data.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    summary = stats.agg(F.count(F.lit(1)).alias("groups"), F.max(F.col("_hi") - F.col("_lo")).alias("span")).first()
-    n_groups, span = int(summary["groups"]), int(summary["span"] or 0)
+    summary = stats.agg(F.max(F.col("_hi") - F.col("_lo")).alias("span")).first()
+    span = int(summary["span"] or 0)
     levels = max(1, math.ceil(max(span, 1).bit_length() / _DIGIT_BITS))
     shifts = [_DIGIT_BITS * (levels - 1 - i) for i in range(levels)]
 
@@ -60,11 +63,9 @@ def exact_quantiles(
         F.ceil(F.col("_t.q") * F.col("n")).cast("long").alias("_r"),
         F.lit(0).cast("long").alias("_prefix"),
     )
-    small = n_groups <= broadcast_groups
 
     for level, s in enumerate(shifts):
-        side = F.broadcast(state) if small else state
-        joined = data.join(side, g)
+        joined = data.join(state, g)
         offset = F.col("_v") - F.col("_lo")
         if level > 0:
             joined = joined.where(F.shiftright(offset, s + _DIGIT_BITS) == F.col("_prefix"))

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions.periods import utc_month, utc_week
+from forumlake.functions.periods import seconds_between, utc_month, utc_week
+from forumlake.operators.quantiles import exact_quantiles
 from forumlake.operators.topk import top_k
 from forumlake.operators.versions import latest_versions, one_row_per_id
 from forumlake.plans.tags import _LATEST_POSTS_SQL
@@ -320,3 +321,23 @@ SELECT CAST(date_trunc('month', timezone('UTC', creation_date)) AS DATE) AS mont
        COUNT(*) FILTER (WHERE post_history_type_id = 24) AS n_suggested
 FROM e GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def first_comment_latency(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per month of posting: commented posts, and the exact nearest-rank
+    median and 90th percentile of seconds from a post to its first comment."""
+    first = comments.groupBy(F.col("post_id").alias("id")).agg(F.min("creation_date").alias("commented"))
+    delays = latest_versions(posts, ["id", "creation_date"]).join(first, "id").select(
+        utc_month("creation_date").alias("month"), seconds_between("creation_date", "commented").alias("seconds")
+    )
+    found = exact_quantiles(delays, ["month"], "seconds", {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    return found.withColumnRenamed("n", "n_commented").orderBy("month")
+
+
+def badge_latency_by_class(badges: DataFrame, users: DataFrame) -> DataFrame:
+    """Per badge class: accounts that have one, and the exact nearest-rank
+    median of days from an account's creation to its first such badge."""
+    first = badges.groupBy("class", F.col("user_id").alias("id")).agg(F.min("date").alias("awarded"))
+    delays = first.join(users.select("id", "creation_date"), "id").select("class", seconds_between("creation_date", "awarded").alias("seconds"))
+    found = exact_quantiles(delays, ["class"], "seconds", {"median": 0.5})
+    return found.select("class", F.col("n").alias("n_users"), (F.col("median") / 86400).alias("median_days")).orderBy("class")

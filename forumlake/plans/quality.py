@@ -118,12 +118,20 @@ CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _hash_sums(df: DataFrame) -> DataFrame:
+    """Per column, the exact sum of its values' 64-bit hashes."""
+    sums = df.agg(*[F.sum(F.xxhash64(_q(c)).cast("decimal(20,0)")).alias(f"__h{i}") for i, c in enumerate(df.columns)])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__h{i}").alias("hash_sum")) for i, c in enumerate(df.columns)])
+    return sums.select(F.inline(pairs))
+
+
 def check_round_trip(spark: SparkSession, tables: dict[str, DataFrame], scratch: str) -> DataFrame:
     """Write each table under ``scratch``, read it back, compare per column.
 
     ``same_type``: the column keeps its name, position and type.
-    ``same_stats``: rows, NULLs, extremes, mean and deviation are equal
-    before and after (NULL equal to NULL).
+    ``same_stats``: rows, NULLs and extremes are equal before and after, and
+    so is an exact sum over the values' hashes, which does not depend on how
+    files are split.  Equal values have an equal mean and deviation.
     """
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
@@ -140,9 +148,9 @@ def check_round_trip(spark: SparkSession, tables: dict[str, DataFrame], scratch:
         back = spark.read.parquet(paths[name])
         after = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(back.schema.fields)}
         same_type = {f.name: after.get(f.name) == (i, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)}
-        stats = ["n_rows", "n_nulls", "mean", "stddev", "min_value", "max_value"]
-        p1 = profile_table(df, name).alias("a")
-        p2 = profile_table(back, name).alias("b")
+        stats = ["n_rows", "n_nulls", "min_value", "max_value", "hash_sum"]
+        p1 = profile_table(df, name).join(_hash_sums(df), "column_name").alias("a")
+        p2 = profile_table(back, name).join(_hash_sums(back), "column_name").alias("b")
         same = reduce(lambda x, y: x & y, [F.col(f"a.{s}").eqNullSafe(F.col(f"b.{s}")) for s in stats])
         typed = F.create_map(*[x for c, ok in same_type.items() for x in (F.lit(c), F.lit(ok))])
         frames.append(

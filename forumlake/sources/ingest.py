@@ -1,9 +1,8 @@
 """Ingest of a raw dump into a dated snapshot of typed tables.
 
 The unit of work is one file of the dump: its lines are classified once
-(:func:`forumlake.sources.xml_lines.classify_lines`), kept on the executors
-while the typed table and the quarantined lines are written, and counted
-from what was written.  No step shuffles: a table's ingest is a scan, a
+(:func:`forumlake.sources.xml_lines.classify_lines`) for the typed table and
+once for the quarantined lines, and both are counted from what was written.  No step shuffles: a table's ingest is a scan, a
 per-line parse and two writes, so it scales with the number of tasks.
 
 ``ingest_dump`` runs every file of the catalog and writes the row-count
@@ -17,7 +16,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,23 +45,17 @@ def write_table_and_rejects(
     Returns (typed rows written, lines rejected).  With ``strict`` a file
     with any rejected line raises before anything is written.
     """
-    classified = classify_lines(lines_of(lines, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if strict:
-            bad = rejected_lines(classified).limit(3).collect()
-            if bad:
-                shown = "; ".join(f"line {r['line_no']}: {r['reason']}" for r in bad)
-                raise RejectedLines(f"{spec.file_name} has lines that do not convert ({shown})")
-        lines.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        typed_records(classified, spec).write.mode("overwrite").parquet(table_path)
-        rejected_lines(classified).write.mode("overwrite").parquet(rejects_path)
-        counts = classified.agg(
-            F.count_if(F.col("reason").isNull()).alias("n_rows"),
-            F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        ).first()
-    finally:
-        classified.unpersist()
-    return int(counts["n_rows"]), int(counts["n_rejected"])
+    classified = classify_lines(lines_of(lines, spec), spec)
+    if strict:
+        bad = rejected_lines(classified).limit(3).collect()
+        if bad:
+            shown = "; ".join(f"line {r['line_no']}: {r['reason']}" for r in bad)
+            raise RejectedLines(f"{spec.file_name} has lines that do not convert ({shown})")
+    spark = lines.sparkSession
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    typed_records(classified, spec).write.mode("overwrite").parquet(table_path)
+    rejected_lines(classified).write.mode("overwrite").parquet(rejects_path)
+    return spark.read.parquet(table_path).count(), spark.read.parquet(rejects_path).count()
 
 
 def ingest_table(
@@ -105,14 +97,20 @@ def ingest_dump(
     ``strict`` any rejected line stops the run and no manifest is written.
     """
     snapshots.check_run_date(run_date)
+    path = snapshots.snapshot_path(out_root, run_date, snapshots.MANIFEST)
+    # An empty manifest marks the date incomplete until the last write.
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(path)
     specs = [BY_FILE[f] for f in files_present(lines)]
+    for spec in CATALOG.values():
+        table = snapshots.snapshot_path(out_root, run_date, spec.name)
+        if spec not in specs and snapshots.path_exists(spark, table):  # left by an earlier run of another dump
+            write_table_and_rejects(lines, spec, table, snapshots.rejects_path(out_root, run_date, spec.name))
 
     def run(spec: TableSpec) -> tuple[str, int, int]:
         return (spec.name, *ingest_table(spark, lines, spec, out_root, run_date, strict))
 
     counts = for_each_table(specs, run)
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
-    path = snapshots.snapshot_path(out_root, run_date, snapshots.MANIFEST)
     manifest.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -59,5 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, root: str, run_date: str) -> bool:
-    """True when the date's manifest was committed."""
-    return path_exists(spark, snapshot_path(root, run_date, MANIFEST) + "/_SUCCESS")
+    """True when the date's manifest was committed and lists its tables."""
+    path = snapshot_path(root, run_date, MANIFEST)
+    return path_exists(spark, path + "/_SUCCESS") and not spark.read.parquet(path).isEmpty()

@@ -1,13 +1,12 @@
 """Discovering the attributes and types of raw dump files without a schema.
 
 Only well-formed single-record lines are examined (the same test the
-ingest applies, ignoring declared types).  Attribute names are found with
-a regular expression and gathered per file; that set is as small as a
-schema, so it is collected to the driver and used as the ``from_xml``
-schema that decodes the values.  Each (file, attribute) pair then gets its
-count and the narrowest type every present value fits, in this order:
-bigint, double, boolean, timestamp, string.  An empty value fits only
-string.
+ingest applies, ignoring declared types).  Each line is taken apart into
+attribute names, exactly as written, and values, which Spark's XML parser
+decodes.  Each (file, attribute) pair then gets its count and the narrowest
+type every present value fits, in this order: bigint, double, boolean,
+timestamp, string.  An empty value fits only string.  Nothing is gathered
+on the driver.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.sources.xml_lines import _PREFIX, _TIMESTAMP, is_structural, parse_elements, union_all
+from forumlake.sources.xml_lines import _TIMESTAMP, _XML_OPTIONS, ATTRIBUTE, element_problem, is_structural
 
-_ATTRIBUTE_NAME = r"\s([A-Za-z_:][A-Za-z0-9_.:\-]*)\s*=\s*[\"']"
-_BIGINT = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_BIGINT = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 TYPE_ORDER = ("bigint", "double", "boolean", "timestamp", "string")
 
@@ -36,32 +34,13 @@ def _fits(value):
 
 def infer_xml_schema(lines: DataFrame) -> DataFrame:
     """One row per file and attribute: inferred_type and n_present."""
-    body = lines.where(~is_structural(F.col("line"))).select("file_name", "line")
-    found = (
-        body.select("file_name", F.explode(F.regexp_extract_all("line", F.lit(_ATTRIBUTE_NAME), 1)).alias("a"))
-        .distinct()
-        .collect()
+    line = F.col("line")
+    records = lines.where(~is_structural(line, F.col("file_name")) & element_problem(line).isNull())
+    pairs = F.arrays_zip(
+        F.regexp_extract_all(line, F.lit(ATTRIBUTE), 1).alias("attribute"), F.regexp_extract_all(line, F.lit(ATTRIBUTE), 2).alias("quoted")
     )
-    names: dict[str, list[str]] = {}
-    for r in found:
-        names.setdefault(r["file_name"], []).append(r["a"])
-    if not names:
-        return lines.sparkSession.createDataFrame(
-            [], "file_name string, attribute string, inferred_type string, n_present bigint"
-        )
-    per_file = []
-    for file_name, attrs in sorted(names.items()):
-        attrs = sorted(set(attrs))
-        parsed = parse_elements(body.where(F.col("file_name") == file_name), attrs).where(F.col("shape").isNull())
-        pairs = F.array(
-            *[F.struct(F.lit(a).alias("attribute"), F.col(f"raw.{_PREFIX}{a}").alias("value")) for a in attrs]
-        )
-        per_file.append(
-            parsed.select("file_name", F.explode(pairs).alias("p"))
-            .select("file_name", "p.attribute", "p.value")
-            .where(F.col("value").isNotNull())
-        )
-    values = union_all(per_file)
+    decoded = F.from_xml(F.concat(F.lit("<row v="), "quoted", F.lit("/>")), "_v string", _XML_OPTIONS)["_v"]
+    values = records.select("file_name", F.inline(pairs).alias("attribute", "quoted")).select("file_name", "attribute", decoded.alias("value"))
     fits = _fits(F.col("value"))
     stats = values.groupBy("file_name", "attribute").agg(
         F.count(F.lit(1)).alias("n_present"),

@@ -10,7 +10,8 @@ a file in one task.
 Every line is classified once:
 
 * structural: blank, the declaration (a leading byte-order mark allowed) or
-  a bare opening or closing tag of the root element; skipped;
+  the bare opening or closing tag of the file's root element, which is named
+  like the file; skipped;
 * a record: exactly one ``row`` element, well-formed, whose declared
   attributes all convert to their column types; becomes one typed row;
 * anything else is rejected with a reason and never dropped silently.
@@ -48,29 +49,45 @@ _XML_OPTIONS = {
 # Line shapes, matched against the line without a leading byte-order mark.
 _BLANK = r"^\s*$"
 _DECLARATION = r"^\s*<\?xml[^>]*\?>\s*$"
-_ROOT_TAG = r"^\s*</?[A-Za-z_][\w.\-]*\s*>\s*$"
-_ROW_TAG = r"^\s*</?row\s*>\s*$"
+_BARE_TAG = r"^\s*</?([A-Za-z_][\w.\-]*)\s*>\s*$"
 _STARTS_AS_ROW = r"^\s*<row[\s/>]"
-# Attribute values cannot hold a raw '<', so each '<' not followed by '/'
-# opens an element.
+# One attribute: its name, then its value in quotes, which cannot hold '<'.
+ATTRIBUTE = r"""\s([A-Za-z_:][\w:.\-]*+)\s*+=\s*+("[^"<]*+"|'[^'<]*+')"""
+# A whole line that is one complete element with white space around it.
+_ELEMENT = rf"^\s*<row(?:\s*{ATTRIBUTE})*+\s*/>\s*\z"
 _OPENING_TAG = r"<[^/]"
+_BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+# \z and not $, which also matches before a final line break.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _stripped(line: Column) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
-def is_structural(line: Column) -> Column:
+def is_structural(line: Column, file_name: Column) -> Column:
     """Blank, declaration and root-tag lines, which carry no record."""
     s = _stripped(line)
-    return s.rlike(_BLANK) | s.rlike(_DECLARATION) | (s.rlike(_ROOT_TAG) & ~s.rlike(_ROW_TAG))
+    root = F.lower(F.regexp_replace(file_name, r"(?i)\.xml$", ""))
+    return s.rlike(_BLANK) | s.rlike(_DECLARATION) | (s.rlike(_BARE_TAG) & (F.regexp_extract(s, _BARE_TAG, 1) == root))
 
 
-def _n_elements(line: Column) -> Column:
-    return F.size(F.regexp_extract_all(line, F.lit(_OPENING_TAG), 0))
+def attribute_names(line: Column) -> Column:
+    """Names of a line's attributes, as written; text inside values is not searched."""
+    return F.regexp_extract_all(line, F.lit(ATTRIBUTE), 1)
+
+
+def element_problem(line: Column) -> Column:
+    """Why a line is not one complete row element; NULL if it is."""
+    names = attribute_names(line)
+    return (
+        F.when(~line.rlike(_STARTS_AS_ROW), F.lit("not a row element"))
+        .when(F.regexp_count(line, F.lit(_OPENING_TAG)) > 1, F.lit("more than one element on the line"))
+        .when(~line.rlike(_ELEMENT), F.lit("not one complete element"))
+        .when(line.rlike(_BARE_AMPERSAND) | (F.size(F.array_distinct(names)) != F.size(names)), F.lit("malformed XML"))
+    )
 
 
 def _raw_schema(names: list[str]) -> T.StructType:
@@ -82,16 +99,17 @@ def parse_elements(lines: DataFrame, attributes: list[str]) -> DataFrame:
     """Adds ``shape`` (NULL for a single well-formed row element, else why
     not) and ``raw``, the named attributes as decoded strings.
 
-    Structural lines must already be removed.
+    Structural lines must already be removed.  Only attributes with exactly
+    the given names reach the decoder, which itself ignores case.
     """
-    line = F.col("line")
-    raw = F.from_xml(line, _raw_schema(attributes), _XML_OPTIONS)
-    shape = (
-        F.when(~line.rlike(_STARTS_AS_ROW), F.lit("not a row element"))
-        .when(_n_elements(line) != 1, F.lit("more than one element on the line"))
-        .when(F.col("raw").isNull() | F.col(f"raw.{_CORRUPT}").isNotNull(), F.lit("malformed XML"))
+    problem = element_problem(F.col("line"))
+    wanted = F.filter(F.regexp_extract_all("line", F.lit(ATTRIBUTE), 0), lambda a: F.regexp_extract(a, ATTRIBUTE, 1).isin(attributes))
+    element = F.concat(F.lit("<row"), F.array_join(wanted, ""), F.lit("/>"))
+    parsed = lines.withColumn("problem", problem).withColumn(
+        "raw", F.from_xml(F.when(F.col("problem").isNull(), element), _raw_schema(attributes), _XML_OPTIONS)
     )
-    return lines.withColumn("raw", raw).withColumn("shape", shape)
+    broken = F.when(F.col("raw").isNull() | F.col(f"raw.{_CORRUPT}").isNotNull(), F.lit("malformed XML"))
+    return parsed.withColumn("shape", F.coalesce("problem", broken)).drop("problem")
 
 
 def _converted(value: Column, sql_type: str) -> Column:
@@ -114,7 +132,7 @@ def classify_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Returns the line columns, ``reason`` (NULL for an accepted record) and
     one column per catalog field.
     """
-    body = lines.where(~is_structural(F.col("line")))
+    body = lines.where(~is_structural(F.col("line"), F.col("file_name")))
     parsed = parse_elements(body, [f.attribute for f in spec.fields])
     typed, problems = [], []
     for f in spec.fields:

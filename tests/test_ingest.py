@@ -77,7 +77,7 @@ def test_dump_counts_add_up(spark, scratch_dir):
 
     per_file = {
         r["file_name"]: r["n"]
-        for r in lines.where(~is_structural(F.col("line"))).groupBy("file_name").agg(F.count("*").alias("n")).collect()
+        for r in lines.where(~is_structural(F.col("line"), F.col("file_name"))).groupBy("file_name").agg(F.count("*").alias("n")).collect()
     }
     for spec in CATALOG.values():
         m = manifest[spec.name]

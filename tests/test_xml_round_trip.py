@@ -33,7 +33,7 @@ def render_lines(table: DataFrame, spec) -> DataFrame:
     body = table.select(F.lit(spec.file_name).alias("file_name"), (F.monotonically_increasing_id() + 3).alias("line_no"), line.alias("line"))
     spark = table.sparkSession
     frame = spark.createDataFrame(
-        [(spec.file_name, 1, '\ufeff<?xml version="1.0" encoding="utf-8"?>'), (spec.file_name, 2, f"<{spec.name}>")],
+        [(spec.file_name, 1, '\ufeff<?xml version="1.0" encoding="utf-8"?>'), (spec.file_name, 2, f"<{spec.file_name.removesuffix('.xml').lower()}>")],
         "file_name string, line_no long, line string",
     )
     return frame.unionByName(body)
