@@ -8,6 +8,7 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,14 +25,17 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stream progress.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When the session names
-    none, the warehouse folder (shared storage on a cluster) is used and
-    registered as the checkpoint folder, so ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir`` from the session.  When a local session
+    names none, a folder in the warehouse is used and registered as the
+    checkpoint folder, so ``DataFrame.checkpoint`` works.  On a cluster that
+    could be one machine's disk, so there the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_forumlake_checkpoints"
