@@ -43,7 +43,7 @@ CACHED_PIECES = 500_000
 #: At a space after a non-space a token of a byte-level BPE always begins; it takes in only what follows.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: A space within longer white space, whose tokens depend on what surrounds it.
-UNSURE = re.compile(r"(?:^|\s) (?:\s|$)")
+UNSURE = re.compile(r" (?=\s|$)(?:(?<=\s )|(?<=^ ))")
 LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:;=?@\[-`{}~"
 #: Words, marks and single line feeds, each of which a byte-level BPE keeps apart.  Apostrophes and ``<|`` can join them.
 PLAIN = re.compile(rf"(?: ?[{LETTERS}]++|[{MARKS}]++|\n(?!\n))++")
@@ -53,6 +53,18 @@ LENGTHS = np.array([[1 + (c >> 2 * i & 3) for i in range(4)] for c in range(256)
 READ_SCHEMA = "part long, start_in_part long, doc_id long, n_tokens long, ids_crc32 long"
 
 
+class Symbols(dict):
+    """Code point -> the model's symbols for the character's bytes."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.cut(chr(code))[0][0]
+        return self[code]
+
+
 class Pieces(dict):
     """Text piece -> its ids as bytes; a piece follows a space that belongs to it.
 
@@ -63,13 +75,7 @@ class Pieces(dict):
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer, self.tokenize, self.words, self.symbols = tokenizer, tokenizer.model.tokenize, {}, {}
-
-    def symbol(self, char: str) -> str:
-        """The model's symbols for the bytes of a character."""
-        if char not in self.symbols:
-            self.symbols[char] = self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0]
-        return self.symbols[char]
+        self.tokenizer, self.tokenize, self.words, self.symbols = tokenizer, tokenizer.model.tokenize, {}, Symbols(tokenizer)
 
     def encode(self, text: str) -> bytes:
         if not PLAIN.fullmatch(text):
@@ -77,7 +83,7 @@ class Pieces(dict):
         out = []
         for word in PART.findall(text):
             if (ids := self.words.get(word)) is None:
-                ids = array("I", [t.id for t in self.tokenize("".join(map(self.symbol, word)))]).tobytes()
+                ids = array("I", [t.id for t in self.tokenize(word.translate(self.symbols))]).tobytes()
                 if len(self.words) < CACHED_PIECES:
                     self.words[word] = ids
             out.append(ids)
