@@ -9,6 +9,7 @@ are not declared are ignored on ingest.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -164,3 +165,29 @@ CATALOG: dict[str, TableSpec] = {
 TABLE_NAMES = tuple(CATALOG)
 
 BY_FILE: dict[str, TableSpec] = {s.file_name: s for s in CATALOG.values()}
+
+
+def load_catalog(text: str) -> dict[str, TableSpec]:
+    """Table specs from a JSON catalog, so that a new dump table needs no code.
+
+    One entry per XML file, named after it without ``.xml``: ``schema`` is a
+    Spark schema in JSON whose fields are the attributes (a leading ``_`` is
+    dropped; not nullable means required), ``column_renames`` lists the
+    column names in the same order, and ``file_name`` names the table.
+    Raises ValueError for a wrong number of names, names that repeat, or a
+    type that the ingest cannot convert.
+    """
+    names = {t: n for n, t in SQL_TYPES.items()}
+    found: dict[str, TableSpec] = {}
+    for source, entry in json.loads(text).items():
+        fields = T.StructType.fromJson(entry["schema"]).fields
+        columns, table = entry["column_renames"], entry["file_name"]
+        if len(columns) != len(fields):
+            raise ValueError(f"{source}: {len(columns)} column names for {len(fields)} attributes")
+        if len(set(columns)) != len(columns) or table in found:
+            raise ValueError(f"{source}: repeated column or table name")
+        if other := [f.name for f in fields if f.dataType not in names]:
+            raise ValueError(f"{source}: unsupported type of {', '.join(other)}")
+        rows = [(f.name.removeprefix("_"), c, names[f.dataType], not f.nullable) for f, c in zip(fields, columns)]
+        found[table] = _spec(table, f"{source}.xml", rows)
+    return found

@@ -164,17 +164,24 @@ def check_round_trip(spark: SparkSession, tables: dict[str, DataFrame], scratch:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values, each led by its length so that different rows give different texts."""
+    values = [_q(c).cast("string") for c in df.columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]), 256)
+
+
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, distinct ids, ids carried by 2+ distinct rows.
 
-    Rows are first grouped on all columns (copies collapse map-side), then
-    the distinct rows are grouped on the first column.
+    Rows are first grouped on the first column and a digest of the whole row
+    (copies collapse map-side, and no text is shuffled), then the distinct
+    rows are grouped on the first column.
     """
     frames = []
     for name, df in tables.items():
         key = df.columns[0]
-        rows = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-        per_id = rows.groupBy(_q(key).alias("__id")).agg(
+        rows = df.groupBy(_q(key).alias("__id"), _row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
+        per_id = rows.groupBy("__id").agg(
             F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__versions")
         )
         frames.append(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlake.catalog import TableSpec
+from forumlake.operators.columns import rename_positional
 from forumlake.sources.xml_lines import _PREFIX, _converted
 
 LINE_SCHEMA = T.StructType(
@@ -67,7 +68,7 @@ def read_xml_document(spark: SparkSession, path: str, spec: TableSpec) -> DataFr
         .schema(schema)
         .load(path)
     )
-    return raw.select(*[_converted(F.col(_PREFIX + f.attribute), f.sql_type).alias(f.column) for f in spec.fields])
+    return rename_positional(raw.select(*[_converted(F.col(_PREFIX + f.attribute), f.sql_type) for f in spec.fields]), spec.columns)
 
 
 def infer_xml_document(spark: SparkSession, path: str) -> DataFrame:

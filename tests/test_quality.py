@@ -28,3 +28,9 @@ def test_profile_formats(spark):
     assert (rows["f"]["min_value"], rows["f"]["max_value"], rows["f"]["mean"]) == ("false", "true", None)
     assert rows["ts"]["min_value"] == "2020-01-02 03:04:05.500000"
     assert rows["s"]["min_value"] == "a"
+
+
+def test_duplicate_rows_are_told_apart_by_every_column(spark):
+    rows = [(1, "a", None), (1, "a", None), (1, None, "a"), (2, "1:a", ""), (2, "1", ":a"), (3, "", None), (None, "x", "x"), (None, "x", "y")]
+    df = spark.createDataFrame(rows, "id long, s string, t string")
+    assert tuple(quality.duplicate_rows_report({"t": df}).first()) == ("t", 8, 7, 3, 2)
