@@ -33,7 +33,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 PROFILE = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "lines array<struct<hash:long,words:int,at:int,beside:long>>"
+    "lines array<struct<hash:long,words:int,at:int>>"
 )
 
 
@@ -64,8 +64,7 @@ def profile(text: str) -> dict:
     """Counts of a text, and hash, length and place of each line with a word.
 
     Lines are compared across documents without regard to case, spacing and
-    numbers.  ``beside`` is the least hash among a document's other lines:
-    copies of a document, and most near copies, share it.
+    numbers.
     """
     words = WORDS.findall(text)
     seen, again, lines = set(), 0, []
@@ -74,9 +73,6 @@ def profile(text: str) -> dict:
             again += line in seen
             seen.add(line)
             lines.append({"hash": xxhash.xxh3_64_intdigest(DIGITS.sub("0", " ".join(parts).lower())) - (1 << 63), "words": len(WORDS.findall(line)), "at": at})
-    least = [*sorted({x["hash"] for x in lines})[:2], 0, 0]
-    for x in lines:
-        x["beside"] = least[x["hash"] == least[0]]
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -87,6 +83,19 @@ def profile(text: str) -> dict:
     }
 
 
+def common_lines(found: DataFrame, max_documents: int) -> DataFrame:
+    """Lines to remove, as ``line`` (a hash with the host) and ``n``, the documents that have it.
+
+    Documents with the same lines are copies and count once; those that
+    share only some lines, however many, are different.
+    """
+    docs = found.select("host", F.array_sort(F.array_distinct("lines.hash")).alias("hashes"))
+    lines = docs.select(F.xxhash64("hashes").alias("document"), "host", F.explode("hashes").alias("hash"))
+    families = lines.select("document", F.xxhash64("host", "hash").alias("line")).groupBy("line", "document").agg(F.count("*").alias("n"))
+    common = families.groupBy("line").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
+    return stored(common.where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("n"))).select("line", "n"), "common-lines")
+
+
 def judge_documents(
     docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text"
 ) -> DataFrame:
@@ -103,7 +112,7 @@ def judge_documents(
     rows = docs.select(F.col(id_col).alias("doc_id"), text_version(F.col(text_col)).alias("text_version"), F.col(host_col).cast("string").alias("host"), F.col(text_col).alias("text"))
     keys = ["doc_id", "text_version", "host"]
     schema = pa.schema([(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
-    schema = schema.append(pa.field("lines", pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("at", pa.int32()), ("beside", pa.int64())]))))
+    schema = schema.append(pa.field("lines", pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("at", pa.int32())]))))
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,11 +122,9 @@ def judge_documents(
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.select(*keys).schema)
     found = stored(rows.mapInArrow(profiles, f"{fields}, {PROFILE}").withColumn("row", F.monotonically_increasing_id()), "profiles")
 
-    lines = found.select("row", "host", F.explode("lines").alias("line")).select("row", "line.beside", F.xxhash64("host", "line.hash").alias("line"), "line.words", "line.at")
-    families = lines.groupBy("line", "beside").agg(F.count("*").alias("n"))
-    common = families.groupBy("line").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
-    common = stored(common.where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("n"))).select("line", "n"), "common-lines")
-    removed = attach_groups(lines.select("row", "line", "words", "at"), common, "line", found.count())
+    common = common_lines(found, max_documents)
+    lines = found.select("row", "host", F.explode("lines").alias("line")).select("row", F.xxhash64("host", "line.hash").alias("line"), "line.words", "line.at")
+    removed = attach_groups(lines, common, "line", found.count())
     removed = removed.groupBy("row").agg(F.sum("words").alias("n_common_words"), F.array_sort(F.collect_set("at")).alias("common_lines"))
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
