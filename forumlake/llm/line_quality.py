@@ -69,10 +69,10 @@ def profile(text: str) -> dict:
     words = WORDS.findall(text)
     seen, again, lines = set(), 0, []
     for at, line in enumerate(text.split("\n")):
-        if parts := line.split():
+        if parts := WORDS.findall(line):
             again += line in seen
             seen.add(line)
-            lines.append({"hash": xxhash.xxh3_64_intdigest(DIGITS.sub("0", " ".join(parts).lower())) - (1 << 63), "words": len(WORDS.findall(line)), "at": at})
+            lines.append({"hash": xxhash.xxh3_64_intdigest(DIGITS.sub("0", " ".join(parts).lower())) - (1 << 63), "words": len(parts), "at": at})
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
