@@ -11,7 +11,9 @@ Fast Sketching for Weighted Sets", 2020).
 Exact copies are merged first.  Texts that agree on a band of coordinates
 are compared with the smallest id of their bucket, never with each other;
 larger buckets are also cut by longer bands, each part with a smallest id of
-its own.  Classes are the connected components of the links found.
+its own.  Where the signatures leave open whether two texts are similar
+enough, their shingles decide.  Classes are the connected components of the
+links found.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.llm.common import stored, text_version, without
+from forumlake.llm.common import small_side, stored, text_version, without
 from forumlake.llm.hashing import GOLDEN, MIX_2, U64, mixed, substring_hashes
 from forumlake.operators.graph import connected_components
 from forumlake.operators.skew import attach_groups
@@ -32,6 +34,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Coordinates: the standard error of a similarity of 0.8 is 0.018.
 COORDINATES = 512
+#: Estimates this close to the wanted similarity, 4.5 standard errors, are settled by the shingles.
+MARGIN = 0.08
+#: Parts that the pairs of one text are dealt to.
+PARTS = 1024
 #: Two texts with similarity 0.8 share no band of BAND coordinates with probability 5e-5.
 BANDS, BAND = 25, 5
 #: Coordinates added to a band to cut its bucket.
@@ -117,8 +123,36 @@ def describe(text: str) -> dict:
         return {"content": content.tobytes(), "bands": band_keys(values), "signature": (values >> U64(20)).astype(np.uint8).tobytes()}
 
 
-def links(texts: DataFrame, similarity: float) -> DataFrame:
-    """(src, dst) of texts that agree on a band and are similar enough.  ``texts``: id, bands and signature of each."""
+def exact_links(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (src, dst) whose shingles are similar enough.  ``rows`` has the texts themselves."""
+    ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
+    wanted = stored(ids.join(texts.select("id", "version"), "id"), "unclear-texts")
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with np.errstate(over="ignore"):
+                found = [np.sort(unit_elements(text.as_py() or "")).tobytes() for text in batch["text"]]
+            yield pa.record_batch({"id": batch["id"], "elements": pa.array(found, pa.binary())})
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for one, other in zip(batch["elements"], batch["others"]):
+                a, b = (np.frombuffer(x.as_buffer(), U64) for x in (one, other))
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                near.append(both / (len(a) + len(b) - both) >= similarity)
+            yield batch.select(["src", "dst"]).filter(pa.array(near, pa.bool_()))
+
+    needed = rows.join(small_side(wanted), (F.col("doc_id") == F.col("id")) & (F.col("text_version") == F.col("version"))).select("id", "text")
+    elements = stored(needed.mapInArrow(shingles, "id long, elements binary").dropDuplicates(["id"]), "shingles")
+    dealt = pairs.select("src", "dst", F.pmod(F.xxhash64("src"), F.lit(PARTS)).alias("part"))
+    others = dealt.select("dst", "part").distinct().join(elements.select(F.col("id").alias("dst"), F.col("elements").alias("others")), "dst")
+    joined = dealt.join(elements.withColumnRenamed("id", "src"), "src").join(others, ["dst", "part"])
+    return joined.select("src", "dst", "elements", "others").mapInArrow(similar, "src long, dst long")
+
+
+def links(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) of texts that agree on a band and are similar enough.  ``texts``: id, version, bands and signature of each."""
     keyed = stored(texts.select("id", F.explode("bands").alias("band")), "bands")
     buckets = keyed.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1")
     pairs = attach_groups(keyed, buckets, "band", keyed.count()).where("id != center").select("id", "center").distinct()
@@ -128,10 +162,13 @@ def links(texts: DataFrame, similarity: float) -> DataFrame:
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("signature", "other"))
-            near = pa.array(((a == b).mean(1) - 1 / 256) / (1 - 1 / 256) >= similarity)
-            yield pa.RecordBatch.from_arrays([batch["id"].filter(near), batch["center"].filter(near)], ["src", "dst"])
+            estimate = ((a == b).mean(1) - 1 / 256) / (1 - 1 / 256)
+            found = pa.RecordBatch.from_arrays([batch["id"], batch["center"], pa.array(estimate >= similarity + MARGIN)], ["src", "dst", "sure"])
+            yield found.filter(pa.array(estimate >= similarity - MARGIN))
 
-    return attach_groups(pairs, centers, "center", pairs.count()).select("id", "center", "signature", "other").mapInArrow(close, "src long, dst long")
+    compared = attach_groups(pairs, centers, "center", pairs.count()).select("id", "center", "signature", "other")
+    found = stored(compared.mapInArrow(close, "src long, dst long, sure boolean"), "estimates")
+    return found.where("sure").drop("sure").unionByName(exact_links(found.where("not sure").drop("sure"), texts, rows, similarity))
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,10 +191,10 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
                 yield pa.RecordBatch.from_arrays([some["doc_id"], some["text_version"], *found.columns], ["doc_id", "text_version", *schema.names])
 
     found = stored(rows.mapInArrow(describing, "doc_id long, text_version long, content binary, bands array<long>, signature binary"), "signatures")
-    one = F.min_by(F.struct("bands", "signature"), "doc_id").alias("one")
+    one = F.min_by(F.struct(F.col("text_version").alias("version"), "bands", "signature"), "doc_id").alias("one")
     texts = found.where("doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), one)
     texts = stored(texts.select("content", "id", "n", "one.*"), "texts")
-    classes = connected_components(links(texts.where("size(bands) > 0"), similarity))
+    classes = connected_components(links(texts.where("size(bands) > 0"), rows, similarity))
     named = texts.select("content", "id", "n").join(classes.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("content", "n", F.coalesce("component", "id").alias("class_id"))
     members = attach_groups(found.select("doc_id", "text_version", "content"), named, "content", found.count())
