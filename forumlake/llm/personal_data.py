@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,15 +21,27 @@ from pyspark.sql import functions as F
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "login", "account")
 DIGITS = "0123456789"
-#: Words before an account, document or tax number.
+#: Words before an account, document or tax number, in any case.
 CUES = ("iban", "account", "acct", "passport", "ssn", "licence", "license no", "tax id")
+#: Characters of an IBAN by country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
-ACCOUNT = re.compile(r"(?:\x20?(?:no\.?|number|id))?\x20?[:#=]?\x20?((?=[A-Z0-9-]*[0-9]{4})[A-Z0-9][A-Z0-9-]{4,33})(?![A-Za-z0-9])")
+AFTER_CUE = r"(?i:\.|\x20?(?:no\.?|number|id))?\x20?[:#=]?\x20?"
+ACCOUNT = re.compile(AFTER_CUE + r"((?=[A-Z0-9-]*[0-9]{4})[A-Z0-9][A-Z0-9-]{4,33})(?![A-Za-z0-9])", re.ASCII)
+IBAN = re.compile(AFTER_CUE + r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})", re.ASCII)
 
 
 @lru_cache(1)
@@ -38,7 +51,7 @@ def anchors():
     found = ahocorasick.Automaton()
     words = {"@": "email", "+": "phone", "://": "login"} | {f"{d}.": "ip" for d in DIGITS}
     words |= {f"{a}{gap}{b}": "card" for a in DIGITS for b in DIGITS for gap in ("", " ", "-")}
-    words |= {form: "account" for cue in CUES for form in (cue, cue.capitalize(), cue.upper())}
+    words |= {form: "account" for cue in CUES for form in map("".join, product(*({c, c.upper()} for c in cue)))}
     for word, kind in words.items():
         found.add_word(word, (kind, len(word)))
     found.make_automaton()
@@ -55,6 +68,17 @@ def luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def iban(text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the IBAN after a cue, with or without single spaces; None if its length or check digits are wrong."""
+    if not (m := IBAN.match(text, at)):
+        return None
+    places, size = [i for i in range(*m.span(1)) if text[i] != " "], IBAN_SIZES.get(m[1][:2], 99)
+    if len(places) < size or text[places[size - 1] + 1 : places[size - 1] + 2].isalnum():
+        return None
+    number = "".join(str(int(text[i], 36)) for i in places[4:size] + places[:4])
+    return (places[0], places[size - 1] + 1) if int(number) % 97 == 1 else None
+
+
 def boundaries(kind: str, text: str, at: int, size: int, low: int) -> tuple[int, int, bool] | None:
     """Start, end and validity of what surrounds an anchor; None if nothing has the form.  ``low``: where the last of the kind ended."""
     if kind == "email":
@@ -71,6 +95,8 @@ def boundaries(kind: str, text: str, at: int, size: int, low: int) -> tuple[int,
     if kind == "phone":
         m = PHONE.match(text, at)
         return m and (at, m.end(), 9 <= sum(c in DIGITS for c in m[0]) <= 15)
+    if kind == "account" and (found := iban(text, at + size)):
+        return *found, True
     m = LOGIN.match(text, at) if kind == "login" else ACCOUNT.match(text, at + size)
     return m and (*m.span(1), True)
 
