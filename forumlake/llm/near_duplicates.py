@@ -9,9 +9,10 @@ equal to their weighted Jaccard similarity (after Christiani, "DartMinHash:
 Fast Sketching for Weighted Sets", 2020).
 
 Exact copies are merged first.  Texts that agree on a band of coordinates
-are compared with the smallest id of their bucket, never with each other;
-larger buckets are also cut by longer bands, each part with a smallest id of
-its own.  Where the signatures leave open whether two texts are similar
+are first compared with the smallest id of their bucket; larger buckets are
+also cut by longer bands, each part with a smallest id of its own.  Where a
+bucket's texts are then still in several classes, those of different classes
+are compared with each other.  Where the signatures leave open whether two texts are similar
 enough, their shingles decide.  Classes are the connected components of the
 links found.
 """
@@ -38,6 +39,8 @@ COORDINATES = 512
 MARGIN = 0.08
 #: Parts that the pairs of one text are dealt to.
 PARTS = 1024
+#: Texts of a bucket that one task compares with as many others.
+BLOCK = 512
 #: Two texts with similarity 0.8 share no band of BAND coordinates with probability 5e-5.
 BANDS, BAND = 25, 5
 #: Coordinates added to a band to cut its bucket.
@@ -123,6 +126,15 @@ def describe(text: str) -> dict:
         return {"content": content.tobytes(), "bands": band_keys(values), "signature": (values >> U64(20)).astype(np.uint8).tobytes()}
 
 
+def signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
+
+
+def estimated(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarities from signatures; different coordinates share a byte by chance once in 256."""
+    return ((a == b).mean(1) - 1 / 256) / (1 - 1 / 256)
+
+
 def exact_links(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (src, dst) whose shingles are similar enough.  ``rows`` has the texts themselves."""
     ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
@@ -161,8 +173,7 @@ def links(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("signature", "other"))
-            estimate = ((a == b).mean(1) - 1 / 256) / (1 - 1 / 256)
+            estimate = estimated(*(signatures(batch[c]) for c in ("signature", "other")))
             found = pa.RecordBatch.from_arrays([batch["id"], batch["center"], pa.array(estimate >= similarity + MARGIN)], ["src", "dst", "sure"])
             yield found.filter(pa.array(estimate >= similarity - MARGIN))
 
@@ -171,6 +182,43 @@ def links(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     return found.where("sure").drop("sure").unionByName(exact_links(found.where("not sure").drop("sure"), texts, rows, similarity))
 
 
+def links_between(texts: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) of similar texts that agree on a band and are in different ``classes`` (node, component)."""
+    named = texts.select("id", F.slice("bands", 1, BANDS).alias("bands")).join(classes.withColumnRenamed("node", "id"), "id", "left")
+    keyed = stored(named.select("id", F.coalesce("component", "id").alias("class"), F.explode("bands").alias("band")), "class-bands")
+    buckets = keyed.groupBy("band").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    buckets = stored(buckets.where("n > 2 and low != high").select("band", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "mixed-buckets")
+    members = attach_groups(keyed, buckets, "band", keyed.count()).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.select("id", "class", "band", "block", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, of, block = (table[c].to_numpy() for c in ("id", "class", "block"))
+        values, first, second = signatures(table["signature"]), table["first"][0].as_py(), table["second"][0].as_py()
+        src, dst, sure = [ids[:0]], [ids[:0]], [np.empty(0, bool)]
+        for i in np.flatnonzero(block == first):
+            others = np.flatnonzero((block == second) & (of != of[i]) & ((ids > ids[i]) | (first != second)))
+            estimate = estimated(values[others], values[i])
+            near = estimate >= similarity - MARGIN
+            src.append(np.full(near.sum(), ids[i]))
+            dst.append(ids[others[near]])
+            sure.append(estimate[near] >= similarity + MARGIN)
+        return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst), "sure": np.concatenate(sure)})
+
+    compared = members.join(texts.select("id", "signature"), "id").groupBy("band", "first", "second").applyInArrow(compare, "src long, dst long, sure boolean")
+    ordered = compared.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "sure").distinct()
+    found = stored(ordered, "estimates-between")
+    return found.where("sure").drop("sure").unionByName(exact_links(found.where("not sure").drop("sure"), texts, rows, similarity))
+
+
+def linked_texts(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of all texts that have a link."""
+    found = stored(links(texts, rows, similarity), "links")
+    classes = connected_components(found)
+    more = stored(links_between(texts, classes, rows, similarity), "links-between")
+    return classes if more.isEmpty() else connected_components(found.unionByName(more))
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every row of ``docs``: texts joined by chains of near-duplicate links.
 
@@ -194,7 +242,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: s
     one = F.min_by(F.struct(F.col("text_version").alias("version"), "bands", "signature"), "doc_id").alias("one")
     texts = found.where("doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), one)
     texts = stored(texts.select("content", "id", "n", "one.*"), "texts")
-    classes = connected_components(links(texts.where("size(bands) > 0"), rows, similarity))
+    classes = linked_texts(texts.where("size(bands) > 0"), rows, similarity)
     named = texts.select("content", "id", "n").join(classes.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("content", "n", F.coalesce("component", "id").alias("class_id"))
     members = attach_groups(found.select("doc_id", "text_version", "content"), named, "content", found.count())
