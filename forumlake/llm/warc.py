@@ -26,6 +26,7 @@ ID = "urn:page:"
 GZIP_START = b"\x1f\x8b\x08"
 #: Where a record can begin: a gzip member or a plain version line.
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 CHUNK = 1 << 16
 LEVEL = 3
 
@@ -100,27 +101,36 @@ def write_archives(
     members.select(F.col("value").cast("string")).write.option("lineSep", "\x00").text(path)
 
 
-def inflate(content: memoryview, at: int) -> tuple[bytes, int]:
-    """The data of the gzip member at ``at`` and where it ends; raises if it is damaged."""
+def inflate(content: memoryview, at: int) -> tuple[bytes, int, str]:
+    """What can be inflated of the gzip member at ``at``, where that ends, and the damage there, if any."""
     unzip, parts, end = zlib.decompressobj(31), [], at
     while not unzip.eof:
         if end >= len(content):
-            raise ValueError("the member is cut off")
-        some = content[end : end + CHUNK]
-        parts.append(unzip.decompress(some))
+            return b"".join(parts), end, "the member is cut off"
+        some, before = content[end : end + CHUNK], unzip.copy()
+        try:
+            parts.append(unzip.decompress(some))
+        except zlib.error as error:
+            try:
+                for i in range(len(some)):  # what comes before the damage
+                    parts.append(before.decompress(some[i : i + 1]))
+            except zlib.error:
+                end += i
+            return b"".join(parts), end, str(error)
         end += len(some)
-    return b"".join(parts), end - len(unzip.unused_data)
+    return b"".join(parts), end - len(unzip.unused_data), ""
 
 
-def parse(data: bytes) -> tuple[dict, int]:
-    """The record at the start of ``data`` and its length; raises if a check fails."""
-    head, mark, _ = data.partition(b"\r\n\r\n")
-    if not mark or not START.match(head + b"\r\n") or head.startswith(GZIP_START):
+def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
+    """The record at ``at`` and where it ends; raises if a check fails."""
+    stop = data.find(b"\r\n\r\n", at) if VERSION.match(data, at) else -1
+    if stop < 0:
         raise ValueError("no version line or header end")
+    head = data[at:stop]
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])}
-    start, size = len(head) + 4, int(fields["content-length"])
+    start, size = stop + 4, int(fields["content-length"])
     block, after = data[start : start + size], data[start + size : start + size + 4]
-    if len(block) < size or after != b"\r\n\r\n":
+    if size < 0 or len(block) < size or after != b"\r\n\r\n":
         raise ValueError("the block has another length than stated")
     kind, payload = fields.get("warc-type"), block.partition(b"\r\n\r\n")[2] if "application/http" in fields.get("content-type", "") else block
     stated = fields.get("warc-payload-digest", "").rpartition(":")[2]
@@ -138,36 +148,53 @@ def parse(data: bytes) -> tuple[dict, int]:
     }, start + size + 4
 
 
+def sound_records(data: bytes) -> tuple[list[dict], str]:
+    """The sound records of a member's data, and the first failed check, if any."""
+    found, why, at = [], "", 0
+    while at < len(data):
+        try:
+            one, at = parse(data, at)
+            found.append(one)
+        except (ValueError, KeyError) as error:
+            why = why or str(error)
+            after = VERSION.search(data, at + 1)
+            at = after.start() if after else len(data)
+    return found, why
+
+
 def salvage(content: bytes) -> Iterator[dict]:
-    """Every sound record of a file, and a row for each run of bytes that holds none.
+    """Every sound record of a file, and a row for each run of bytes with damage.
 
     After a failed check the search goes on at the next member or version
-    line; the bytes up to the next sound record are one gap.
+    line; the bytes up to the next sound record are one gap.  A member that
+    is damaged in part gives its sound records and a gap over the same bytes.
     """
     view, at, gap, why = memoryview(content), 0, None, ""
     while at < len(content):
-        try:
-            if content.startswith(GZIP_START, at):
-                data, end = inflate(view, at)
-                found, used = [], 0
-                while used < len(data):
-                    one, size = parse(data[used:] if used else data)
-                    found.append(one)
-                    used += size
-            else:
-                one, size = parse(content[at:])
-                found, end = [one], at + size
-        except (ValueError, KeyError, zlib.error) as error:
-            if gap is None:
-                gap, why = at, str(error)
-            after = START.search(content, at + 1)
-            at = after.start() if after else len(content)
-            continue
-        if gap is not None:
+        found, damage, failed, end = [], "", "", at + 1
+        if content.startswith(GZIP_START, at):
+            data, end, damage = inflate(view, at)
+            found, failed = sound_records(data)
+        else:
+            try:
+                one, end = parse(content, at)
+                found = [one]
+            except (ValueError, KeyError) as error:
+                damage = str(error)
+        if damage or (failed and not found):  # where the member ends is not certain
+            member_at = content.find(GZIP_START, at + 1, end + 2) if found else -1
+            after = None if member_at >= 0 else START.search(content, end if found else at + 1)
+            end = member_at if member_at >= 0 else after.start() if after else len(content)
+        if gap is not None and (found or not (damage or failed)):
             yield {"offset": gap, "length": at - gap, "damage": why}
             gap = None
         for one in found:
             yield one | {"offset": at, "length": end - at}
+        if (damage or failed) and gap is None:
+            gap, why = at, damage or failed
+        if found and failed and not damage:
+            yield {"offset": gap, "length": end - gap, "damage": why}
+            gap = None
         at = end
     if gap is not None:
         yield {"offset": gap, "length": at - gap, "damage": why}
