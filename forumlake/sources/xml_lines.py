@@ -95,6 +95,16 @@ def _raw_schema(names: list[str]) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Adds columns that are computed once per row, however often later steps name them.
+
+    The optimizer copies an ordinary column's expression into every filter
+    and column that uses it.  It leaves a generator's output alone.
+    """
+    values = F.struct(*[c.alias(n) for n, c in columns.items()])
+    return df.select("*", F.explode(F.array(values)).alias("_computed")).select(*df.columns, "_computed.*")
+
+
 def parse_elements(lines: DataFrame, attributes: list[str]) -> DataFrame:
     """Adds ``shape`` (NULL for a single well-formed row element, else why
     not) and ``raw``, the named attributes as decoded strings.
@@ -105,9 +115,8 @@ def parse_elements(lines: DataFrame, attributes: list[str]) -> DataFrame:
     problem = element_problem(F.col("line"))
     wanted = F.filter(F.regexp_extract_all("line", F.lit(ATTRIBUTE), 0), lambda a: F.regexp_extract(a, ATTRIBUTE, 1).isin(attributes))
     element = F.concat(F.lit("<row"), F.array_join(wanted, ""), F.lit("/>"))
-    parsed = lines.withColumn("problem", problem).withColumn(
-        "raw", F.from_xml(F.when(F.col("problem").isNull(), element), _raw_schema(attributes), _XML_OPTIONS)
-    )
+    decoded = F.from_xml(F.when(F.col("problem").isNull(), element), _raw_schema(attributes), _XML_OPTIONS)
+    parsed = with_computed(with_computed(lines, {"problem": problem}), {"raw": decoded})
     broken = F.when(F.col("raw").isNull() | F.col(f"raw.{_CORRUPT}").isNotNull(), F.lit("malformed XML"))
     return parsed.withColumn("shape", F.coalesce("problem", broken)).drop("problem")
 

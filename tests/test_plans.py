@@ -3,6 +3,9 @@
 import os
 
 from forumlake import jobs
+from forumlake.catalog import CATALOG
+from forumlake.sources.tables import read_table
+from forumlake.sources.xml_lines import classify_lines, rejected_lines, typed_records
 from tests.conftest import data_root
 
 
@@ -41,3 +44,10 @@ def test_weekly_top_k_limits_before_the_shuffle(spark):
 def test_no_python_in_tag_analyses(spark):
     for name in ("tag_counts_daily", "top_tags_by_year", "reconcile_tag_counts"):
         assert "Python" not in _plan(getattr(jobs, name)(spark, _root()))
+
+
+def test_each_dump_line_is_parsed_once(spark):
+    posts = CATALOG["posts"]
+    classified = classify_lines(read_table(spark, _root(), "dump_lines"), posts)
+    for df in (typed_records(classified, posts), rejected_lines(classified)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_xml") == 1
