@@ -11,10 +11,13 @@ from forumlake.llm import mixing, token_files, url_filter, warc
 from forumlake.llm.common import scratch_path, span_digests
 from forumlake.llm.decontaminate import find_benchmark_passages
 from forumlake.llm.line_quality import judge_documents
+from forumlake.llm.hard_negatives import mine_hard_negatives
 from forumlake.llm.near_duplicates import duplicate_classes
+from forumlake.llm.periodic_runs import find_runs
 from forumlake.llm.personal_data import find_personal_data
 from forumlake.llm.repeated_text import remove_repeats
 from forumlake.llm.secret_scan import find_secrets
+from forumlake.llm.similarity_join import similar_components
 from forumlake.sources.tables import read_table
 
 END_ID = 2
@@ -89,3 +92,31 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     removed = F.col("n_bytes") - F.octet_length("kept")
     counts = [F.col("n_bytes").cast("long").alias("n_bytes"), removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans")]
     return found.select("doc_id", *counts, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The component of similar texts that each document belongs to."""
+    return similar_components(read_table(spark, root, "documents"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Per document its number of runs, its longest run, and digests of all runs and of the collapsed text."""
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"]))), 1)
+    found = find_runs(docs).withColumn("longest", F.when(F.size("runs") > 0, longest))
+    start, length, period = F.col("longest.start"), -F.col("longest.col1"), F.col("longest.period")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of an anchor's five positives; every 50th row is an anchor."""
+    return mine_hard_negatives(vectors)
