@@ -164,8 +164,6 @@ CATALOG: dict[str, TableSpec] = {
 
 TABLE_NAMES = tuple(CATALOG)
 
-BY_FILE: dict[str, TableSpec] = {s.file_name: s for s in CATALOG.values()}
-
 
 def load_catalog(text: str) -> dict[str, TableSpec]:
     """Table specs from a JSON catalog, so that a new dump table needs no code.
@@ -191,3 +189,13 @@ def load_catalog(text: str) -> dict[str, TableSpec]:
         rows = [(f.name.removeprefix("_"), c, names[f.dataType], not f.nullable) for f, c in zip(fields, columns)]
         found[table] = _spec(table, f"{source}.xml", rows)
     return found
+
+
+def catalog_json(specs: dict[str, TableSpec]) -> str:
+    """The JSON catalog that :func:`load_catalog` reads as ``specs``."""
+
+    def entry(spec: TableSpec) -> dict:
+        fields = [T.StructField(f"_{f.attribute}", SQL_TYPES[f.sql_type], not f.required) for f in spec.fields]
+        return {"schema": T.StructType(fields).jsonValue(), "column_renames": spec.columns, "file_name": spec.name}
+
+    return json.dumps({spec.file_name.removesuffix(".xml"): entry(spec) for spec in specs.values()}, indent=1)

@@ -13,11 +13,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.catalog import CATALOG, TABLE_NAMES
-from forumlake.plans import activity, community, links, models, publish, quality, questions, tags, users
+from forumlake.catalog import CATALOG, TABLE_NAMES, catalog_json
+from forumlake.plans import activity, changes, community, links, models, publish, quality, questions, tags, threads, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
-from forumlake.sources import curated, ingest, xml_infer
+from forumlake.sources import curated, curation, ingest, xml_infer
 from forumlake.sources.tables import read_table, table_path
+from forumlake.sources.xml_lines import classify_lines, lines_of, typed_records
 from forumlake.streaming import feeds
 
 
@@ -356,6 +357,44 @@ def infer_xml_schema(spark: SparkSession, root: str) -> DataFrame:
     return xml_infer.infer_xml_schema(_lines(spark, root))
 
 
+def ingest_from_catalog(spark: SparkSession, root: str, catalog: str | None = None) -> DataFrame:
+    """Ingest the files that a JSON catalog describes; by default the eight forum tables."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    out = f"{output_root(spark)}/cataloged/{digest}"
+    return ingest.ingest_from_catalog(spark, _lines(spark, root), catalog or catalog_json(CATALOG), out, DEFAULT_RUN_DATE)
+
+
+def dump_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The typed records of a raw dump, by table."""
+    lines = _lines(spark, root)
+    return {name: typed_records(classify_lines(lines_of(lines, spec), spec), spec) for name, spec in CATALOG.items()}
+
+
+# Snapshots
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """From the raw dump to the forum tables as they stand."""
+    return changes.snapshot_changes(dump_tables(spark, root), _forum_tables(spark, root))
+
+
+def curate_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return curation.curate_snapshot(spark, _forum_tables(spark, root), f"{output_root(spark)}/clean/{digest}", DEFAULT_RUN_DATE)
+
+
+def post_content_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return changes.post_content_as_of(_t(spark, root, "post_history"))
+
+
+def question_threads(spark: SparkSession, root: str) -> DataFrame:
+    return threads.question_threads(_t(spark, root, "posts"), _t(spark, root, "comments"))
+
+
+def tag_experts(spark: SparkSession, root: str) -> DataFrame:
+    return tags.tag_experts(_t(spark, root, "posts"))
+
+
 # Streams over the feeds; each call starts from a fresh checkpoint
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,9 @@ def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
 def retype(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast the named columns in place; a value that does not fit becomes NULL."""
     return df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in types.items()})
+
+
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values, each led by its length so that different rows give different texts."""
+    values = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]), 256)

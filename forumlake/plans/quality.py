@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlake.catalog import CATALOG, TABLE_NAMES
+from forumlake.operators.columns import row_digest
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -164,12 +165,6 @@ def check_round_trip(spark: SparkSession, tables: dict[str, DataFrame], scratch:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _row_digest(df: DataFrame) -> Column:
-    """SHA-256 of all values, each led by its length so that different rows give different texts."""
-    values = [_q(c).cast("string") for c in df.columns]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]), 256)
-
-
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, distinct ids, ids carried by 2+ distinct rows.
 
@@ -180,7 +175,7 @@ def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name, df in tables.items():
         key = df.columns[0]
-        rows = df.groupBy(_q(key).alias("__id"), _row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
+        rows = df.groupBy(_q(key).alias("__id"), row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
         per_id = rows.groupBy("__id").agg(
             F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__versions")
         )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions.periods import utc_day, utc_year
@@ -393,3 +393,36 @@ LEFT JOIN w ON w.id = CASE WHEN regexp_full_match(t.wiki_post_id, '[+-]?[0-9]{{1
                            THEN CAST(t.wiki_post_id AS BIGINT) END
 ORDER BY 1
 """
+
+
+def tag_experts(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per tag the k accounts whose answers to its questions scored most in total.
+
+    An answer counts once for each different tag of its question.  Answers
+    meet their questions by id, and are summed up by tag and account before
+    the ranking, whose limit also applies before its shuffle.
+    """
+    chosen = latest_versions(posts, ["id", "post_type_id", "parent_id", "accepted_answer_id", "owner_user_id", "score", "tags"])
+    questions = chosen.where("post_type_id = 1 and tags is not null").select(F.col("id").alias("parent_id"), "accepted_answer_id", distinct_tags("tags").alias("tag_list"))
+    answers = chosen.where("post_type_id = 2 and owner_user_id is not null").select("id", "parent_id", "owner_user_id", "score")
+    totals = (
+        answers.join(questions, "parent_id")
+        .select(F.explode("tag_list").alias("tag"), "owner_user_id", "score", (F.col("id") == F.col("accepted_answer_id")).alias("accepted"))
+        .groupBy("tag", "owner_user_id")
+        .agg(F.sum("score").alias("total_score"), F.count_if("accepted").alias("n_accepted"), F.count(F.lit(1)).alias("n_answers"))
+    )
+    best = Window.partitionBy("tag").orderBy(F.desc("total_score"), F.desc("n_accepted"), F.desc("n_answers"), "owner_user_id")
+    ranked = totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("tag", "rank", "owner_user_id", "total_score", "n_accepted", "n_answers")
+
+
+TAG_EXPERTS_SQL = f"""
+WITH p AS (FROM {_LATEST_POSTS_SQL}),
+q AS (SELECT id, accepted_answer_id, unnest(list_distinct({TAG_LIST_SQL})) AS tag FROM p WHERE post_type_id = 1 AND tags IS NOT NULL),
+t AS (SELECT q.tag, a.owner_user_id, SUM(a.score)::BIGINT AS total_score,
+        COUNT(*) FILTER (WHERE a.id = q.accepted_answer_id) AS n_accepted, COUNT(*) AS n_answers
+      FROM p a JOIN q ON a.parent_id = q.id WHERE a.post_type_id = 2 AND a.owner_user_id IS NOT NULL GROUP BY ALL)
+SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY total_score DESC, n_accepted DESC, n_answers DESC, owner_user_id) AS rank,
+  owner_user_id, total_score, n_accepted, n_answers
+FROM t QUALIFY rank <= 10
+"""

@@ -1,53 +1,100 @@
-"""The curated current-version posts table.
-
-The table lives in numbered version folders, ``<root>/version=000001`` and
-so on.  An upsert reads the newest committed version, adds the incoming
-rows, keeps each id's current version and commits the result as the next
-version; readers take the newest folder that has a ``_SUCCESS`` marker,
-so a failed upsert leaves the previous version in place.  Upserting rows
-already in the table changes nothing.
+"""Curated tables with one row per id, updated in place of whole rewrites.
+
+A table's rows are dealt to a fixed number of buckets by a hash of their id::
+
+    <root>/data/version=000002/bucket=17/   rows of one bucket as of a version
+    <root>/manifest/version=000002/         which version holds each bucket
+
+An update writes new folders for the buckets that it changes and then a
+manifest, which names older folders for all others.  Readers take the newest
+complete manifest, so they see the former version until the new one is whole,
+and a failed update leaves nothing behind that anyone reads.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forumlake.operators.columns import row_digest
 from forumlake.operators.versions import latest_versions
 
+BUCKETS = 64
+
 _VERSION = re.compile(r"version=(\d+)$")
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """Numbers of all versions begun, and whether each is complete."""
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(base):
-        return []
-    found = []
-    for status in fs.listStatus(base):
-        m = _VERSION.search(status.getPath().getName())
-        if status.isDirectory() and m:
-            path = status.getPath().toString()
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-            found.append((int(m.group(1)), path, bool(done)))
-    return sorted(found)
+    found: dict[int, bool] = {}
+    for part in ("data", "manifest"):
+        base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{part}")
+        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(base) if fs.exists(base) else []:
+            if m := _VERSION.search(status.getPath().getName()):
+                done = part == "manifest" and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found[int(m.group(1))] = bool(done) or found.get(int(m.group(1)), False)
+    return sorted(found.items())
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    committed = [p for _, p, done in _versions(spark, root) if done]
-    return committed[-1] if committed else None
+def bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """The version that holds each bucket, as of the newest complete one; empty for a new table."""
+    complete = [number for number, done in _versions(spark, root) if done]
+    if not complete:
+        return {}
+    manifest = spark.read.schema("bucket int, held_by int").parquet(f"{root.rstrip('/')}/manifest/version={complete[-1]:06d}")
+    return {row.bucket: row.held_by for row in manifest.collect()}
 
 
-def upsert_current_posts(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
-    """Merge ``incoming`` post rows into the curated table; return the new version."""
-    current = current_version(spark, root)
-    rows = incoming if current is None else spark.read.parquet(current).unionByName(incoming)
-    merged = latest_versions(rows)
-    versions = _versions(spark, root)
-    number = (versions[-1][0] + 1) if versions else 1
-    path = f"{root.rstrip('/')}/version={number:06d}"
+def _bucket_paths(root: str, held: dict[int, int]) -> list[str]:
+    return [f"{root.rstrip('/')}/data/version={version:06d}/bucket={bucket}" for bucket, version in sorted(held.items())]
+
+
+def read_current(spark: SparkSession, root: str, schema, buckets: set[int] | None = None) -> DataFrame:
+    """The table's rows, or those of some buckets."""
+    held = {b: v for b, v in bucket_versions(spark, root).items() if buckets is None or b in buckets}
+    if not held:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*_bucket_paths(root, held))
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def upsert(incoming: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame], DataFrame], key: str = "id") -> set[int]:
+    """Merge ``incoming`` rows into the table; return the buckets that were rewritten.
+
+    ``merge`` takes current and incoming rows and returns one row per key.
+    Buckets whose incoming rows are all in the table already stay as they are.
+    """
+    spark = incoming.sparkSession
+    held, versions = bucket_versions(spark, root), _versions(spark, root)
+    marked = incoming.select(_bucket(key).alias("bucket"), F.col(key).alias("key"), row_digest(incoming).alias("digest"))
+    if held:
+        asked = {row.bucket for row in marked.select("bucket").distinct().collect()}
+        current = read_current(spark, root, incoming.schema, asked)
+        known = current.select(F.col(key).alias("key"), row_digest(current).alias("digest"))
+        marked = marked.join(known, ["key", "digest"], "left_anti")
+    touched = {row.bucket for row in marked.select("bucket").distinct().collect()}
+    if not touched:
+        return touched
+    merged = merge(read_current(spark, root, incoming.schema, touched), incoming.where(_bucket(key).isin(sorted(touched))))
+    number = versions[-1][0] + 1 if versions else 1
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rows = merged.withColumn("bucket", _bucket(key)).repartition(F.col("bucket"), F.pmod(F.hash(key), F.lit(4)))
+    rows.write.partitionBy("bucket").mode("errorifexists").parquet(f"{root.rstrip('/')}/data/version={number:06d}")
+    manifest = sorted((held | dict.fromkeys(touched, number)).items())
+    spark.createDataFrame(manifest, "bucket int, held_by int").coalesce(1).write.parquet(f"{root.rstrip('/')}/manifest/version={number:06d}")
+    return touched
+
+
+def upsert_current_posts(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
+    """Merge ``incoming`` post rows into the curated posts table; return the current rows of their ids."""
+    newest = latest_versions(incoming)
+    upsert(newest, root, lambda current, new: latest_versions(current.unionByName(new)))
+    return read_current(spark, root, incoming.schema).join(incoming.select("id").distinct(), "id", "left_semi").select(*incoming.columns)

@@ -15,12 +15,13 @@ target.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlake.catalog import BY_FILE, CATALOG, TableSpec
+from forumlake.catalog import CATALOG, TableSpec, load_catalog
 from forumlake.sources import snapshots
 from forumlake.sources.xml_lines import classify_lines, lines_of, rejected_lines, typed_records, union_all
 
@@ -81,16 +82,16 @@ def for_each_table(specs: list[TableSpec], work) -> list:
         return list(pool.map(work, specs))
 
 
-def files_present(lines: DataFrame) -> list[str]:
-    """Catalog files that have at least one line (a handful of names)."""
+def files_present(lines: DataFrame, catalog: dict[str, TableSpec] = CATALOG) -> list[TableSpec]:
+    """Tables of the catalog whose file has at least one line (a handful)."""
     names = {r[0] for r in lines.select("file_name").distinct().collect()}
-    return [s.file_name for s in CATALOG.values() if s.file_name in names]
+    return [s for s in catalog.values() if s.file_name in names]
 
 
 def ingest_dump(
-    spark: SparkSession, lines: DataFrame, out_root: str, run_date: str, strict: bool = False
+    spark: SparkSession, lines: DataFrame, out_root: str, run_date: str, strict: bool = False, catalog: dict[str, TableSpec] = CATALOG
 ) -> DataFrame:
-    """Convert every file of a dump into the date's typed tables.
+    """Convert every file of a dump that ``catalog`` lists into the date's typed tables.
 
     Writes each table and its rejects, then the manifest (one row per file
     present: table name, typed rows, rejected lines) and returns it.  With
@@ -100,8 +101,8 @@ def ingest_dump(
     path = snapshots.snapshot_path(out_root, run_date, snapshots.MANIFEST)
     # An empty manifest marks the date incomplete until the last write.
     spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("overwrite").parquet(path)
-    specs = [BY_FILE[f] for f in files_present(lines)]
-    for spec in CATALOG.values():
+    specs = files_present(lines, catalog)
+    for spec in catalog.values():
         table = snapshots.snapshot_path(out_root, run_date, spec.name)
         if spec not in specs and snapshots.path_exists(spark, table):  # left by an earlier run of another dump
             write_table_and_rejects(lines, spec, table, snapshots.rejects_path(out_root, run_date, spec.name))
@@ -115,6 +116,27 @@ def ingest_dump(
     return spark.read.parquet(path)
 
 
+def ingest_from_catalog(spark: SparkSession, lines: DataFrame, catalog_text: str, out_root: str, run_date: str) -> DataFrame:
+    """Ingest the files that a JSON catalog describes (:func:`forumlake.catalog.load_catalog`) and list their columns.
+
+    Returns one row per column of each table whose file has lines: its place,
+    name and type, the table's rows and how many of them have a value there.
+    """
+    catalog = load_catalog(catalog_text)
+    written = {row.table_name for row in ingest_dump(spark, lines, out_root, run_date, catalog=catalog).collect()}
+
+    def columns(spec: TableSpec) -> DataFrame:
+        counts = typed_table(spark, out_root, run_date, spec).agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(spec.columns)])
+        rows = [
+            F.struct(F.lit(i + 1).alias("position"), F.lit(f.column).alias("column_name"), F.lit(f.sql_type).alias("data_type"), "n_rows", F.col(f"n{i}").alias("n_values"))
+            for i, f in enumerate(spec.fields)
+        ]
+        return counts.select(F.lit(spec.name).alias("table_name"), F.inline(F.array(*rows)))
+
+    schema = "table_name string, position int, column_name string, data_type string, n_rows bigint, n_values bigint"
+    return reduce(DataFrame.unionByName, [columns(s) for s in catalog.values() if s.name in written], spark.createDataFrame([], schema))
+
+
 def finish_run_date(spark: SparkSession, lines: DataFrame, out_root: str, run_date: str) -> DataFrame:
     """Return the date's manifest, first redoing the date if it has none."""
     if snapshots.is_complete(spark, out_root, run_date):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlake.catalog import BY_FILE, POSTS, VOTES
+from forumlake.catalog import POSTS, VOTES
 from forumlake.functions.periods import utc_day, utc_month
 from forumlake.functions.tags import explode_tags
 from forumlake.sources.xml_files import LINE_SCHEMA
@@ -182,7 +182,7 @@ def stream_ingest_dump_lines(
                 )
                 return spec.name, n_rows, n_rejected
 
-            counts = for_each_table([BY_FILE[f] for f in files_present(batch)], run)
+            counts = for_each_table(files_present(batch), run)
             spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
                 f"{out}/_progress/{part}"
             )

@@ -30,6 +30,8 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("f", float(f"{v:.9g}"))
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.date):

@@ -5,11 +5,12 @@ import os
 import pytest
 
 from forumlake import jobs
-from forumlake.plans import activity, community, links, quality, questions, tags, users
+from forumlake.plans import activity, changes, community, links, quality, questions, tags, threads, users
+from forumlake.sources import curation
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
-MODULES = (activity, community, links, quality, questions, tags, users)
+MODULES = (activity, changes, community, curation, links, quality, questions, tags, threads, users)
 
 
 def _cases():
