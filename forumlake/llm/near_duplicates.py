@@ -12,9 +12,10 @@ Exact copies are merged first.  Texts that agree on a band of coordinates
 are first compared with the smallest id of their bucket; larger buckets are
 also cut by longer bands, each part with a smallest id of its own.  Where a
 bucket's texts are then still in several classes, those of different classes
-are compared with each other.  Where the signatures leave open whether two texts are similar
-enough, their shingles decide.  Classes are the connected components of the
-links found.
+are compared with each other, which yields no more pairs than span them
+(:mod:`forumlake.llm.links`).  Where the signatures leave open whether two
+texts are similar enough, their shingles decide.  Classes are the connected
+components of the links found.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.common import small_side, stored, text_version, without
 from forumlake.llm.hashing import GOLDEN, MIX_2, U64, mixed, substring_hashes
+from forumlake.llm.links import connect, decided, links_left
 from forumlake.operators.graph import connected_components
 from forumlake.operators.skew import attach_groups
 
@@ -37,8 +39,6 @@ SIMILARITY = 0.8
 COORDINATES = 512
 #: Estimates this close to the wanted similarity, 4.5 standard errors, are settled by the shingles.
 MARGIN = 0.08
-#: Parts that the pairs of one text are dealt to.
-PARTS = 1024
 #: Texts of a bucket that one task compares with as many others.
 BLOCK = 512
 #: Two texts with similarity 0.8 share no band of BAND coordinates with probability 5e-5.
@@ -135,32 +135,24 @@ def estimated(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(1) - 1 / 256) / (1 - 1 / 256)
 
 
-def exact_links(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs`` (src, dst) whose shingles are similar enough.  ``rows`` has the texts themselves."""
-    ids = pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct()
+def shingle_sets(ids: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """(node, hashes) of the texts with the given ``ids``.  ``rows`` has the texts themselves."""
     wanted = stored(ids.join(texts.select("id", "version"), "id"), "unclear-texts")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             with np.errstate(over="ignore"):
                 found = [np.sort(unit_elements(text.as_py() or "")).tobytes() for text in batch["text"]]
-            yield pa.record_batch({"id": batch["id"], "elements": pa.array(found, pa.binary())})
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = []
-            for one, other in zip(batch["elements"], batch["others"]):
-                a, b = (np.frombuffer(x.as_buffer(), U64) for x in (one, other))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                near.append(both / (len(a) + len(b) - both) >= similarity)
-            yield batch.select(["src", "dst"]).filter(pa.array(near, pa.bool_()))
+            yield pa.record_batch({"node": batch["id"], "hashes": pa.array(found, pa.binary())})
 
     needed = rows.join(small_side(wanted), (F.col("doc_id") == F.col("id")) & (F.col("text_version") == F.col("version"))).select("id", "text")
-    elements = stored(needed.mapInArrow(shingles, "id long, elements binary").dropDuplicates(["id"]), "shingles")
-    dealt = pairs.select("src", "dst", F.pmod(F.xxhash64("src"), F.lit(PARTS)).alias("part"))
-    others = dealt.select("dst", "part").distinct().join(elements.select(F.col("id").alias("dst"), F.col("elements").alias("others")), "dst")
-    joined = dealt.join(elements.withColumnRenamed("id", "src"), "src").join(others, ["dst", "part"])
-    return joined.select("src", "dst", "elements", "others").mapInArrow(similar, "src long, dst long")
+    return stored(needed.mapInArrow(shingles, "node long, hashes binary").dropDuplicates(["node"]), "shingles")
+
+
+def exact_links(pairs: DataFrame, texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (src, dst) whose shingles are similar enough."""
+    ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return decided(pairs, shingle_sets(ids, texts, rows), 100 * similarity)
 
 
 def links(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
@@ -182,8 +174,13 @@ def links(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     return found.where("sure").drop("sure").unionByName(exact_links(found.where("not sure").drop("sure"), texts, rows, similarity))
 
 
-def links_between(texts: DataFrame, classes: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """(src, dst) of similar texts that agree on a band and are in different ``classes`` (node, component)."""
+def near_groups(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Texts that may link different ``classes`` (node, component) of a bucket.
+
+    Returns pairs (src, dst) that the signatures allow, as many as it takes
+    to span each ``group`` of classes that they connect, and each member of
+    such a group paired with itself.
+    """
     named = texts.select("id", F.slice("bands", 1, BANDS).alias("bands")).join(classes.withColumnRenamed("node", "id"), "id", "left")
     keyed = stored(named.select("id", F.coalesce("component", "id").alias("class"), F.explode("bands").alias("band")), "class-bands")
     buckets = keyed.groupBy("band").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
@@ -192,30 +189,30 @@ def links_between(texts: DataFrame, classes: DataFrame, rows: DataFrame, similar
     members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select("id", "class", "band", "block", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"))
 
-    def compare(table: pa.Table) -> pa.Table:
-        ids, of, block = (table[c].to_numpy() for c in ("id", "class", "block"))
-        values, first, second = signatures(table["signature"]), table["first"][0].as_py(), table["second"][0].as_py()
-        src, dst, sure = [ids[:0]], [ids[:0]], [np.empty(0, bool)]
-        for i in np.flatnonzero(block == first):
-            others = np.flatnonzero((block == second) & (of != of[i]) & ((ids > ids[i]) | (first != second)))
-            estimate = estimated(values[others], values[i])
-            near = estimate >= similarity - MARGIN
-            src.append(np.full(near.sum(), ids[i]))
-            dst.append(ids[others[near]])
-            sure.append(estimate[near] >= similarity + MARGIN)
-        return pa.table({"src": np.concatenate(src), "dst": np.concatenate(dst), "sure": np.concatenate(sure)})
-
-    compared = members.join(texts.select("id", "signature"), "id").groupBy("band", "first", "second").applyInArrow(compare, "src long, dst long, sure boolean")
-    ordered = compared.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), "sure").distinct()
-    found = stored(ordered, "estimates-between")
-    return found.where("sure").drop("sure").unionByName(exact_links(found.where("not sure").drop("sure"), texts, rows, similarity))
+    def spanning(table: pa.Table) -> pa.Table:
+        ids, own, values = table["id"].to_numpy(), table["class"].to_numpy(), signatures(table["signature"])
+        joined = own.copy()
+        pairs = connect(joined, table["block"].to_numpy(), lambda i, others: np.flatnonzero(estimated(values[others], values[i]) >= similarity - MARGIN))
+        found = np.flatnonzero(np.isin(joined, joined[[i for i, _ in pairs]]))
+        at = np.r_[np.array(pairs, np.int64).reshape(-1, 2)[:, ::-1], np.c_[found, found]]
+        return pa.table({"band": table["band"].to_numpy()[at[:, 0]], "top": joined[at[:, 0]], "src": ids[at[:, 0]], "dst": ids[at[:, 1]]})
+
+    compared = members.join(texts.select("id", "signature"), "id").groupBy("band", "first", "second").applyInArrow(spanning, "band long, top long, src long, dst long")
+    return compared.select(F.xxhash64("band", "top").alias("group"), "src", "dst")
 
 
 def linked_texts(texts: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of all texts that have a link."""
     found = stored(links(texts, rows, similarity), "links")
     classes = connected_components(found)
-    more = stored(links_between(texts, classes, rows, similarity), "links-between")
+    groups = stored(near_groups(texts, classes, similarity), "near-groups")
+    if groups.isEmpty():
+        return classes
+    sets = shingle_sets(groups.select(F.col("dst").alias("id")).distinct(), texts, rows)
+    pairs = groups.where("src != dst").select("src", "dst").distinct()
+    found = stored(found.unionByName(decided(pairs, sets, 100 * similarity)), "links-between")
+    classes = stored(connected_components(found), "classes-between")
+    more = stored(links_left(groups.select("group", F.col("dst").alias("node")).distinct(), classes, sets, 100 * similarity), "links-left")
     return classes if more.isEmpty() else connected_components(found.unionByName(more))
 
 

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.common import small_side, stored, text_version
 from forumlake.llm.hashing import GOLDEN, U64, mixed
+from forumlake.llm.links import connect, decided, links_left, parity_sketch, sketches_allow
 from forumlake.llm.near_duplicates import word_hashes
 from forumlake.operators.graph import connected_components
 from forumlake.operators.skew import attach_groups
@@ -44,8 +45,6 @@ PERCENT = 80
 VALUE_BITS = 48
 #: Sets of a bucket that one task compares with as many others.
 BLOCK = 4096
-#: Groups that the pairs of one set are dealt to.
-DEALT = 256
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -70,12 +69,6 @@ def bands(size: int, percent: int) -> range:
     return range(own, own + 1 + (100 * size >= percent << own + 1))
 
 
-def parity_sketch(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """``bits`` parities, of a power of two, as 64-bit words."""
-    odd = np.bincount((hashes & U64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
-    return np.packbits(odd).view(U64)
-
-
 def sketch_bits(band: int) -> int:
     return max(64, 8 << band)
 
@@ -123,31 +116,6 @@ def folded(sketches: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, U64).reshape(-1, width), 0) for s in sketches])
 
 
-def connect(classes: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int, decide=None) -> list[tuple[int, int]]:
-    """Pairs that join different ``classes`` (changed to the joined ones), no more than it takes.
-
-    Pairs are those that the sketches allow and, if given, ``decide``
-    confirms; with two blocks, only pairs between them.
-    """
-    pairs, two = [], blocks.min() != blocks.max()
-    for i in range(len(classes)):
-        others = np.flatnonzero(classes != classes[i])
-        others = others[(blocks[others] > blocks[i]) if two else (others > i)]
-        least, most = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
-        others, both = others[100 * least >= percent * most], (least + most)[100 * least >= percent * most]
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64)
-        for j in others[(100 + percent) * apart <= (100 - percent) * both]:
-            if classes[j] != classes[i] and (decide is None or decide(i, j)):
-                pairs.append((i, int(j)))
-                classes[classes == classes[j]] = classes[i]
-    return pairs
-
-
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
 def describe_texts(rows: DataFrame, percent: int) -> DataFrame:
     """doc_id, text_version, set_id and size of every row; sketch, parts and given_up for one of a task's equal sets."""
     schema = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("parts", pa.list_(pa.int64())), ("given_up", pa.list_(pa.int32()))])
@@ -192,7 +160,8 @@ def candidates(found: DataFrame, percent: int) -> DataFrame:
 
     def spanning(table: pa.Table) -> pa.Table:
         ids, classes = table["set_id"].to_numpy(), np.arange(table.num_rows)
-        pairs = connect(classes, table["block"].to_numpy(), table["size"].to_numpy(), folded(table["sketch"].to_pylist()), percent)
+        near = sketches_allow(table["size"].to_numpy(), folded(table["sketch"].to_pylist()), percent)
+        pairs = connect(classes, table["block"].to_numpy(), near)
         at = np.array(pairs, np.int64).reshape(-1, 2)
         return pa.table({"part": table["part"].to_numpy()[at[:, 0] * 0], "top": ids[classes[at[:, 0]]], "src": ids[at[:, 1]], "dst": ids[at[:, 0]]})
 
@@ -201,7 +170,7 @@ def candidates(found: DataFrame, percent: int) -> DataFrame:
 
 
 def shingle_sets(rows: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the ``wanted`` sets, made again from one text each."""
+    """(node, hashes) of the ``wanted`` sets, made again from one text each."""
     one = found.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_version")).alias("one"))
     one = stored(one.select(F.col("one.doc_id").alias("id"), F.col("one.text_version").alias("version")), "wanted-texts")
     texts = rows.join(small_side(one), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_version") == F.col("version"))).select("text")
@@ -210,43 +179,9 @@ def shingle_sets(rows: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFr
         for batch in batches:
             made = [shingle_set(text.as_py() or "") for text in batch["text"]]
             with np.errstate(over="ignore"):
-                yield pa.record_batch({"set_id": pa.array([set_id(x) for x in made], pa.int64()), "shingles": pa.array([x.tobytes() for x in made], pa.binary())})
-
-    return stored(texts.mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-sets")
-
-
-def decided(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (src, dst) whose sets are similar.  Pairs that share their ``dst`` are dealt to several groups."""
-
-    def deciding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [similar(*(np.frombuffer(x.as_buffer(), U64) for x in two), percent) for two in zip(batch["one"], batch["other"])]
-            yield batch.select(["src", "dst"]).filter(pa.array(near, pa.bool_()))
-
-    dealt = pairs.withColumn("deal", F.pmod(F.xxhash64("src"), F.lit(DEALT)))
-    others = dealt.select("dst", "deal").distinct().join(sets.toDF("dst", "other"), "dst")
-    both = dealt.join(sets.toDF("src", "one"), "src").join(others, ["dst", "deal"])
-    return both.select("src", "dst", "one", "other").mapInArrow(deciding, "src long, dst long")
-
-
-def links_left(grouped: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between different ``classes`` (node, component) of one group."""
-    members = grouped.select("group", F.col("src").alias("node")).unionByName(grouped.select("group", F.col("dst").alias("node"))).distinct()
-    members = stored(members.join(classes, "node", "left").select("group", "node", F.coalesce("component", "node").alias("class")), "group-members")
-    mixed_groups = members.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("group")
-
-    def linking(table: pa.Table) -> pa.Table:
-        ids, classes = table["node"].to_numpy(), table["class"].to_numpy().copy()
-        own = [np.frombuffer(x.as_buffer(), U64) for x in table["shingles"]]
-        sizes = np.array([len(x) for x in own])
-        bits = sketch_bits(int(sizes.max()).bit_length())
-        sketches = np.stack([parity_sketch(x, bits) for x in own])
-        pairs = connect(classes, np.zeros(len(ids)), sizes, sketches, percent, lambda i, j: similar(own[i], own[j], percent))
-        at = np.array(pairs, np.int64).reshape(-1, 2)
-        return pa.table({"src": ids[at[:, 0]], "dst": ids[at[:, 1]]})
+                yield pa.record_batch({"node": pa.array([set_id(x) for x in made], pa.int64()), "hashes": pa.array([x.tobytes() for x in made], pa.binary())})
 
-    rows = members.join(mixed_groups, "group", "left_semi").join(sets.withColumnRenamed("set_id", "node"), "node")
-    return rows.groupBy("group").applyInArrow(linking, "src long, dst long").distinct()
+    return stored(texts.mapInArrow(sets, "node long, hashes binary").dropDuplicates(["node"]), "shingle-sets")
 
 
 def similar_components(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -268,7 +203,8 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, id_col: str = "d
     sets = shingle_sets(rows, found, pairs.select(F.col("src").alias("set_id")).union(pairs.select("dst")).distinct())
     links = stored(decided(pairs, sets, percent), "links")
     classes = stored(connected_components(links), "classes")
-    more = stored(links_left(grouped, classes, sets, percent), "more-links")
+    members = grouped.select("group", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    more = stored(links_left(members, classes, sets, percent), "more-links")
     if not more.isEmpty():
         classes = stored(connected_components(links.unionByName(more)), "all-classes")
 
@@ -279,5 +215,5 @@ def similar_components(docs: DataFrame, percent: int = PERCENT, id_col: str = "d
     named = attach_groups(linked.select("set_id", "component", F.col("n").alias("rows")), lowest, "component", linked.count()).select("set_id", F.col("rows").alias("n"), "component_id")
     named = stored(named.unionByName(equal.where("component is null").select("set_id", "n", F.col("low").alias("component_id"))), "named-sets")
     columns = ["doc_id", F.col("size").alias("n_shingles"), "component_id"]
-    members = attach_groups(found.where("size > 0").select("doc_id", "size", "set_id"), named, "set_id", found.count()).select(*columns)
-    return members.unionByName(found.where("size = 0").withColumn("component_id", F.col("doc_id")).select(*columns))
+    linked = attach_groups(found.where("size > 0").select("doc_id", "size", "set_id"), named, "set_id", found.count()).select(*columns)
+    return linked.unionByName(found.where("size = 0").withColumn("component_id", F.col("doc_id")).select(*columns))
