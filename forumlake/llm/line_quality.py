@@ -93,7 +93,7 @@ def common_lines(found: DataFrame, max_documents: int) -> DataFrame:
     lines = docs.select(F.xxhash64("hashes").alias("document"), "host", F.explode("hashes").alias("hash"))
     families = lines.select("document", F.xxhash64("host", "hash").alias("line")).groupBy("line", "document").agg(F.count("*").alias("n"))
     common = families.groupBy("line").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
-    return stored(common.where((F.col("different") > max_documents) & (2 * F.col("different") > F.col("n"))).select("line", "n"), "common-lines")
+    return stored(common.where(F.col("different") > max_documents).select("line", "n"), "common-lines")
 
 
 def judge_documents(
@@ -105,7 +105,7 @@ def judge_documents(
     ``base_failed``, ``n_common_words`` (words of removed lines),
     ``common_lines`` (their places in the text) and ``kept``.  A line is
     removed if more than ``max_documents`` different documents of a host
-    have it and most of its documents are no copies of each other.  A null
+    have it, however many copies there are of each.  A null
     host is a host of its own; a null or empty text fails.  Rows that repeat
     an id are judged each.
     """
@@ -140,11 +140,13 @@ def clean_documents(docs: DataFrame, **options) -> DataFrame:
     ``text``, and keeps ``n_chars`` true where there is one.
     """
     judged = judge_documents(docs, **options).where("not kept or common_lines is not null")
-    changes = stored(judged.select(F.col("doc_id").alias("id"), F.col("text_version").alias("version"), "kept", "common_lines").distinct(), "rejected")
-    rows = docs.join(small_side(changes), docs.doc_id.eqNullSafe(changes.id) & (text_version(docs.text) == changes.version), "left").where("kept is null or kept")
-    left = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("common_lines", at))
-    text = F.when(F.col("common_lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    rows = rows.withColumn("text", text)
+    verdict = [F.col(c).alias(f"__{c}") for c in ("doc_id", "text_version", "kept", "common_lines")]  # apart from any column of docs
+    changes = stored(judged.select(*verdict).distinct(), "rejected")
+    same = docs.doc_id.eqNullSafe(changes["__doc_id"]) & (text_version(docs.text) == changes["__text_version"])
+    rows = docs.join(small_side(changes), same, "left").where("__kept is null or __kept")
+    untouched = F.col("__common_lines").isNull()
+    left = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("__common_lines", at))
+    rows = rows.withColumn("text", F.when(untouched, F.col("text")).otherwise(F.array_join(left, "\n")))
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("common_lines").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
+        rows = rows.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return rows.select(*docs.columns)
