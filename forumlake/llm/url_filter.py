@@ -23,6 +23,8 @@ from forumlake.llm.common import stored
 BITS_PER_KEY, HASHES = 8, 5
 #: Listed keys of one cascade, and so about as many bytes; more keys are split over several.
 CASCADE_KEYS = 50_000_000
+#: Hosts with more of their pages blocked by rules are listed.
+LISTED_SHARE = 1 / 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -118,18 +120,18 @@ def mark_listed(rows: DataFrame, key: str, universe: DataFrame, out: str = "list
     return reduce(DataFrame.unionByName, map(marked, range(shards)))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], share: float = LISTED_SHARE, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of every url.
 
     ``rules`` maps ``host/path`` to a verdict.  Urls without a rule go by
     their host: a host is blocked as a whole once the rules block more than
-    half of its pages.  Null and malformed urls have an empty host and path
+    ``share`` of its pages.  Null and malformed urls have an empty host and path
     and are allowed.  Rows that repeat an id are judged each.
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce(F.col("rule").isin([r for r, v in rules.items() if v == "block"]), F.lit(False))
-    hosts = rows.groupBy("host").agg((2 * F.count_if(blocked) > F.count("*")).alias("listed"))
+    hosts = rows.groupBy("host").agg((F.count_if(blocked) > share * F.count("*")).alias("listed"))
     verdict = F.when(F.col("rule").isNotNull(), F.when(blocked, "block").otherwise("allow")).when(F.col("listed"), "block").otherwise("allow")
     return mark_listed(rows, "host", hosts).select("page_id", "host", "path", "rule", verdict.alias("verdict"))
