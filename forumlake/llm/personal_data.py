@@ -40,7 +40,9 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN = re.compile(r"://([^\s/?#@:]+:[^\s/?#@]+)@")
 AFTER_CUE = r"(?i:\.|\x20?(?:no\.?|number|id))?\x20?[:#=]?\x20?"
-ACCOUNT = re.compile(AFTER_CUE + r"((?=[A-Z0-9-]*[0-9]{4})[A-Z0-9][A-Z0-9-]{4,33})(?![A-Za-z0-9])", re.ASCII)
+#: A date or a range of years, not an account number.
+DATES = r"(?:(?:19|20)[0-9]{2}(?:-[0-9]{2,4}){1,2}|(?:[0-9]{1,2}-){2}(?:19|20)[0-9]{2})(?![A-Za-z0-9-])"
+ACCOUNT = re.compile(AFTER_CUE + rf"((?!{DATES})(?=[A-Z0-9-]*[0-9]{{4}})[A-Z0-9][A-Z0-9-]{{4,33}})(?![A-Za-z0-9])", re.ASCII)
 IBAN = re.compile(AFTER_CUE + r"([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})", re.ASCII)
 
 
