@@ -33,22 +33,23 @@ def text_version(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-#: Narrow rows that may be sent to every executor, about 100 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
+#: Size as JSON of a table that may be sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def small_side(df: DataFrame) -> DataFrame:
-    """A stored table of narrow rows as one side of a join: broadcast after a count, or joined by a shuffle if it is larger.
+    """A stored table of narrow rows as one side of a join: broadcast if its measured size allows, or joined by a shuffle.
 
     The other side holds whole texts, which then stay where they are.
     """
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` and text are in the stored table ``found`` (``doc_id``, ``text_version``)."""
-    bad = small_side(found).select(F.col("doc_id").alias("_id"), F.col("text_version").alias("_version"))
-    return docs.join(bad, docs.doc_id.eqNullSafe(bad["_id"]) & (text_version(docs.text) == bad["_version"]), "left_anti")
+    bad = small_side(found).select(F.col("doc_id").alias("__id"), F.col("text_version").alias("__version"))
+    return docs.join(bad, docs.doc_id.eqNullSafe(bad["__id"]) & (text_version(docs.text) == bad["__version"]), "left_anti")
 
 
 def partitions(spark: SparkSession) -> int:

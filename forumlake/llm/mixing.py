@@ -88,7 +88,7 @@ def apply_mix(docs: DataFrame, **options) -> DataFrame:
     copies evenly.  Expects ``doc_id``, ``source`` and ``text``.
     """
     whole = F.col("copies") + (2 * F.col("part") >= F.greatest("size", F.lit(1))).cast("int")
-    plan = mix_sources(docs, **options).select("doc_id", "text_version", whole.alias("times"))
-    plan = stored(plan.groupBy("doc_id", "text_version").agg(F.round(F.avg("times")).cast("int").alias("times")), "mix").withColumnsRenamed({"doc_id": "_id", "text_version": "_version"})
-    taken = docs.join(small_side(plan), docs.doc_id.eqNullSafe(plan["_id"]) & (text_version(docs.text) == plan["_version"])).where("times > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
+    plan = mix_sources(docs, **options).select(F.col("doc_id").alias("__id"), F.col("text_version").alias("__version"), whole.alias("times"))
+    plan = stored(plan.groupBy("__id", "__version").agg(F.round(F.avg("times")).cast("int").alias("__times")), "mix")
+    taken = docs.join(small_side(plan), docs.doc_id.eqNullSafe(plan["__id"]) & (text_version(docs.text) == plan["__version"])).where("__times > 0")
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)

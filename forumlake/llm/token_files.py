@@ -38,6 +38,8 @@ MAGIC = b"TOKBLK1\n"
 HEADER = np.dtype([(n, "<u8") for n in ("part", "before", "docs", "tokens", "ranks", "control", "data", "flags")])
 #: A block is closed once it holds this many tokens.
 BLOCK_TOKENS = 2_000_000
+#: Blocks of a file, which is read whole: under a gigabyte.
+FILE_BLOCKS = 128
 #: Text pieces whose ids a worker remembers.
 CACHED_PIECES = 500_000
 #: At a space after a non-space a token of a byte-level BPE always begins; it takes in only what follows.
@@ -207,7 +209,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     blocks = ordered.mapInArrow(pack, "value binary")
-    blocks.select(F.col("value").cast("string")).write.option("lineSep", "\n").text(path)
+    blocks.select(F.col("value").cast("string")).write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_BLOCKS).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
