@@ -10,16 +10,19 @@ location from the session (see :mod:`forumlake.session`).
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forumlake.catalog import CATALOG, TABLE_NAMES, catalog_json
-from forumlake.plans import activity, changes, community, links, models, publish, quality, questions, tags, threads, users
+from forumlake.catalog import CATALOG, TABLE_NAMES, TableSpec, catalog_json
+from forumlake.operators.versions import latest_versions, one_row_per_id
+from forumlake.plans import activity, changes, community, links, models, publish, quality, questions, synonyms, tags, threads, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
 from forumlake.sources import curated, curation, ingest, xml_infer
 from forumlake.sources.tables import read_table, table_path
 from forumlake.sources.xml_lines import classify_lines, lines_of, typed_records
-from forumlake.streaming import feeds
+from forumlake.streaming import compaction, feeds
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -391,6 +394,37 @@ def question_threads(spark: SparkSession, root: str) -> DataFrame:
     return threads.question_threads(_t(spark, root, "posts"), _t(spark, root, "comments"))
 
 
+def apply_incremental_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the forum tables up to date with the raw dump; only buckets with new or changed rows are rewritten."""
+    lines, target = _lines(spark, root), fresh_folder(output_root(spark), "incremental")
+
+    def apply(spec: TableSpec) -> DataFrame:
+        table = _t(spark, root, spec.name).select(*spec.columns)
+        current = latest_versions(table) if spec.name == "posts" else one_row_per_id(table)
+        records = classify_lines(lines_of(lines, spec), spec).where("reason is null and id is not null")
+        newest = records.groupBy("id").agg(F.max_by(F.struct(*spec.columns), "line_no").alias("row")).select("row.*")
+        return curated.apply_increment(current, newest, f"{target}/{spec.name}").select(F.lit(spec.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, ingest.for_each_table(list(CATALOG.values()), apply))
+
+
+def merge_tag_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Questions per tag after renaming; the final name of every renamed tag is written to the output folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    path = f"{output_root(spark)}/tag_names/{digest}"
+    synonyms.final_names(_t(spark, root, "tag_synonyms")).write.mode("overwrite").parquet(path)
+    return synonyms.merge_tag_synonyms(_t(spark, root, "posts"), spark.read.parquet(path))
+
+
+def reputation_history(spark: SparkSession, root: str) -> DataFrame:
+    return users.reputation_history(_t(spark, root, "posts"), _t(spark, root, "votes"))
+
+
+def compact_stream_tables(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "compacted")
+    return compaction.compact_stream_tables(spark, table_path(root, "votes"), table_path(root, "posts"), out, ckpt)
+
+
 def tag_experts(spark: SparkSession, root: str) -> DataFrame:
     return tags.tag_experts(_t(spark, root, "posts"))
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions.periods import seconds_between
+from forumlake.functions.periods import seconds_between, utc_month
 from forumlake.functions.text import location_key
 from forumlake.operators.topk import top_k
-from forumlake.operators.versions import latest_versions
+from forumlake.operators.versions import latest_versions, one_row_per_id
 from forumlake.plans.tags import _LATEST_POSTS_SQL
 
 USER_COLUMNS = [
@@ -162,3 +162,34 @@ SELECT u.id AS user_id,
 FROM users u LEFT JOIN p ON p.user_id = u.id LEFT JOIN cm ON cm.user_id = u.id
 LEFT JOIN b ON b.user_id = u.id ORDER BY 1
 """
+
+
+#: Points for the author by vote type: accepted, up, down.
+VOTE_POINTS = {1: 15, 2: 10, 3: -2}
+
+
+def reputation_history(posts: DataFrame, votes: DataFrame, points: dict[int, int] = VOTE_POINTS) -> DataFrame:
+    """Per account and month: counted votes on its questions and answers, their points, and the running total.
+
+    Accepts count on answers only.  Votes are summed up by post, month and
+    type before they meet the posts, so a post with very many votes is a few
+    rows there.
+    """
+    counted = one_row_per_id(votes.where(F.col("vote_type_id").isin(*points)).select("id", "post_id", "vote_type_id", "creation_date"))
+    sums = counted.groupBy("post_id", "vote_type_id", utc_month("creation_date").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    authored = latest_versions(posts, ["id", "post_type_id", "owner_user_id"]).where("owner_user_id is not null and post_type_id in (1, 2)")
+    worth = F.create_map(*[F.lit(x) for pair in points.items() for x in pair])
+    earned = sums.join(authored.withColumnRenamed("id", "post_id"), "post_id").where("vote_type_id != 1 or post_type_id = 2")
+    months = earned.groupBy("owner_user_id", "month").agg(F.sum("n").alias("n_votes"), F.sum(F.col("n") * worth[F.col("vote_type_id")]).alias("points"))
+    return months.withColumn("total", F.sum("points").over(Window.partitionBy("owner_user_id").orderBy("month")))
+
+
+REPUTATION_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT id, post_id, vote_type_id, creation_date FROM votes),
+m AS (SELECT p.owner_user_id, date_trunc('month', v.creation_date)::DATE AS month, COUNT(*) AS n_votes,
+        SUM(CASE v.vote_type_id WHEN 1 THEN 15 WHEN 2 THEN 10 ELSE -2 END)::BIGINT AS points
+      FROM v JOIN {_LATEST_POSTS_SQL} p ON p.id = v.post_id
+      WHERE p.owner_user_id IS NOT NULL AND (v.vote_type_id IN (2, 3) AND p.post_type_id IN (1, 2) OR v.vote_type_id = 1 AND p.post_type_id = 2)
+      GROUP BY ALL)
+SELECT *, SUM(points) OVER (PARTITION BY owner_user_id ORDER BY month)::BIGINT AS total FROM m
+"""

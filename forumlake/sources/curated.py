@@ -98,3 +98,23 @@ def upsert_current_posts(spark: SparkSession, incoming: DataFrame, root: str) ->
     newest = latest_versions(incoming)
     upsert(newest, root, lambda current, new: latest_versions(current.unionByName(new)))
     return read_current(spark, root, incoming.schema).join(incoming.select("id").distinct(), "id", "left_semi").select(*incoming.columns)
+
+
+def apply_increment(current: DataFrame, increment: DataFrame, root: str) -> DataFrame:
+    """Write the ``current`` rows as a curated table and replace those that ``increment`` has anew.
+
+    Both hold one row per id.  Returns one row that counts ids before and
+    after, and the increment's added, changed and unchanged ones.
+    """
+    spark = current.sparkSession
+    upsert(current, root, lambda old, new: new)
+    before = read_current(spark, root, current.schema)
+    known = before.select("id", row_digest(before).alias("known"))
+    new = increment.select("id", row_digest(increment).alias("row"))
+    counts = new.join(known, "id", "left").agg(
+        F.count_if(F.col("known").isNull()).alias("n_added"), F.count_if(F.col("known") != F.col("row")).alias("n_changed"), F.count_if(F.col("known") == F.col("row")).alias("n_unchanged")
+    )
+    counts = before.agg(F.count(F.lit(1)).alias("n_before")).join(counts).first()  # single rows
+    upsert(increment, root, lambda old, new: old.join(new.select("id"), "id", "left_anti").unionByName(new))
+    after = read_current(spark, root, current.schema).count()
+    return spark.createDataFrame([(*counts, after)], "n_before bigint, n_added bigint, n_changed bigint, n_unchanged bigint, n_after bigint")

@@ -35,7 +35,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 BATCH_COLUMN = "_batch_id"
 
 
-def _stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     """A file stream over a table: a folder of Parquet files, or one file.
 
     The file source watches folders, so a table stored as a single file is
@@ -85,18 +85,36 @@ def latest_per_key(spark: SparkSession, out: str, keys: list[str], schema: str)
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
             return spark.createDataFrame([], schema)
         raise
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(*cols)
+    return latest_rows(rows, keys, BATCH_COLUMN).select(*cols)
+
+
+def latest_rows(rows: DataFrame, keys: list[str], batch_column: str) -> DataFrame:
+    """Per key the row of its latest batch."""
+    w = Window.partitionBy(*keys).orderBy(F.col(batch_column).desc())
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def count_posts_per_month(posts: DataFrame) -> DataFrame:
+    return posts.groupBy(utc_month("creation_date").alias("month")).agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def count_tags_daily(posts: DataFrame) -> DataFrame:
+    tagged = posts.select("creation_date", explode_tags("tags").alias("tag"))
+    return tagged.groupBy(utc_day("creation_date").alias("day"), "tag").agg(F.count(F.lit(1)).alias("n_posts"))
+
+
+def count_votes_per_day(votes: DataFrame, lateness: str = "90 days") -> DataFrame:
+    once = votes.withWatermark("creation_date", lateness).dropDuplicates(["id", "creation_date"])
+    return once.groupBy(utc_day("creation_date").alias("day"), "vote_type_id").agg(F.count(F.lit(1)).alias("n_votes"))
 
 
 def stream_posts_per_month(
     spark: SparkSession, posts_path: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Running count of posts rows per UTC month; every row counts."""
-    posts = _stream(spark, posts_path, POSTS.schema, max_files)
-    counts = posts.groupBy(utc_month("creation_date").alias("month")).agg(F.count(F.lit(1)).alias("n_posts"))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
+    posts = table_stream(spark, posts_path, POSTS.schema, max_files)
+    run_to_end(count_posts_per_month(posts).writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
     return latest_per_key(spark, out, ["month"], "month date, n_posts bigint").orderBy(F.col("month").desc())
 
 
@@ -104,14 +122,9 @@ def stream_tag_counts_daily(
     spark: SparkSession, posts_path: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Running tag occurrences per UTC day over the post feed."""
-    posts = _stream(spark, posts_path, POSTS.schema, max_files)
-    counts = (
-        posts.select("creation_date", explode_tags("tags").alias("tag"))
-        .groupBy(utc_day("creation_date").alias("day"), "tag")
-        .agg(F.count(F.lit(1)).alias("n_posts"))
-    )
+    posts = table_stream(spark, posts_path, POSTS.schema, max_files)
     use_rocksdb_state(spark)
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
+    run_to_end(count_tags_daily(posts).writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
     return latest_per_key(spark, out, ["day", "tag"], "day date, tag string, n_posts bigint").orderBy(
         F.col("day").desc(), "tag"
     )
@@ -131,13 +144,9 @@ def stream_votes_per_day(
     de-duplicating on (id, creation_date) under a watermark keeps state only
     for the lateness window.  Votes older than the watermark are dropped.
     """
-    votes = _stream(spark, votes_path, VOTES.schema, max_files)
-    once = votes.withWatermark("creation_date", lateness).dropDuplicates(["id", "creation_date"])
-    counts = once.groupBy(utc_day("creation_date").alias("day"), "vote_type_id").agg(
-        F.count(F.lit(1)).alias("n_votes")
-    )
+    votes = table_stream(spark, votes_path, VOTES.schema, max_files)
     use_rocksdb_state(spark)
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
+    run_to_end(count_votes_per_day(votes, lateness).writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
     return latest_per_key(spark, out, ["day", "vote_type_id"], "day date, vote_type_id int, n_votes bigint").orderBy(
         "day", "vote_type_id"
     )
@@ -150,7 +159,7 @@ def stream_dedupe_votes(
 
     Seen ids live in the RocksDB state store, so the set can outgrow memory.
     """
-    votes = _stream(spark, votes_path, VOTES.schema, max_files)
+    votes = table_stream(spark, votes_path, VOTES.schema, max_files)
     use_rocksdb_state(spark)
     run_to_end(votes.dropDuplicates(["id"]).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.schema(VOTES.schema).parquet(out)
@@ -169,7 +178,7 @@ def stream_ingest_dump_lines(
     its counts to ``<out>/_progress/``, all in folders of the batch id.
     Returns rows and rejects per table over everything streamed so far.
     """
-    lines = _stream(spark, lines_path, LINE_SCHEMA, max_files)
+    lines = table_stream(spark, lines_path, LINE_SCHEMA, max_files)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
