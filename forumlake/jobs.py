@@ -405,7 +405,7 @@ def apply_incremental_dump(spark: SparkSession, root: str) -> DataFrame:
         newest = records.groupBy("id").agg(F.max_by(F.struct(*spec.columns), "line_no").alias("row")).select("row.*")
         return curated.apply_increment(current, newest, f"{target}/{spec.name}").select(F.lit(spec.name).alias("table_name"), "*")
 
-    return reduce(DataFrame.unionByName, ingest.for_each_table(list(CATALOG.values()), apply))
+    return reduce(DataFrame.unionByName, map(apply, CATALOG.values()))  # one by one, as each takes several jobs
 
 
 def merge_tag_synonyms(spark: SparkSession, root: str) -> DataFrame:

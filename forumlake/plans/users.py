@@ -80,14 +80,15 @@ def location_counts(users: DataFrame) -> DataFrame:
     """Accounts per normalized location.
 
     Normalization (Unicode NFKC and full case folding) has no JVM built-in,
-    so it runs as a vectorized pandas UDF on the location column only; the
-    counting stays a Spark aggregate.
+    so it runs as a vectorized pandas UDF, once for each different spelling:
+    accounts are counted by the location as written first.
     """
-    keys = users.where(F.col("location").isNotNull()).select(location_key("location").alias("location_key"))
+    written = users.where(F.col("location").isNotNull()).groupBy("location").agg(F.count(F.lit(1)).alias("n"))
+    keys = written.select(location_key("location").alias("location_key"), "n")
     return (
         keys.where(F.col("location_key").isNotNull())
         .groupBy("location_key")
-        .agg(F.count(F.lit(1)).alias("n_users"))
+        .agg(F.sum("n").alias("n_users"))
         .orderBy(F.col("n_users").desc(), "location_key")
     )
 

@@ -1,9 +1,10 @@
 """Curated tables with one row per id, updated in place of whole rewrites.
 
-A table's rows are dealt to a fixed number of buckets by a hash of their id::
+A table's rows are dealt to buckets by a hash of their id.  Their number suits
+the table's first rows and stays::
 
     <root>/data/version=000002/bucket=17/   rows of one bucket as of a version
-    <root>/manifest/version=000002/         which version holds each bucket
+    <root>/manifest/version=000002/         which version holds each bucket, of how many
 
 An update writes new folders for the buckets that it changes and then a
 manifest, which names older folders for all others.  Readers take the newest
@@ -22,7 +23,10 @@ from pyspark.sql import functions as F
 from forumlake.operators.columns import row_digest
 from forumlake.operators.versions import latest_versions
 
-BUCKETS = 64
+#: Rows of a bucket when a table is new, and the fewest buckets.
+BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
+
+MANIFEST = "bucket int, held_by int, buckets int"
 
 _VERSION = re.compile(r"version=(\d+)$")
 
@@ -41,13 +45,17 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     return sorted(found.items())
 
 
-def bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
-    """The version that holds each bucket, as of the newest complete one; empty for a new table."""
+def _manifest(spark: SparkSession, root: str) -> list:
+    """Rows of the newest complete manifest; none for a new table."""
     complete = [number for number, done in _versions(spark, root) if done]
     if not complete:
-        return {}
-    manifest = spark.read.schema("bucket int, held_by int").parquet(f"{root.rstrip('/')}/manifest/version={complete[-1]:06d}")
-    return {row.bucket: row.held_by for row in manifest.collect()}
+        return []
+    return spark.read.schema(MANIFEST).parquet(f"{root.rstrip('/')}/manifest/version={complete[-1]:06d}").collect()
+
+
+def bucket_versions(spark: SparkSession, root: str) -> dict[int, int]:
+    """The version that holds each bucket, as of the newest complete one; empty for a new table."""
+    return {row.bucket: row.held_by for row in _manifest(spark, root)}
 
 
 def _bucket_paths(root: str, held: dict[int, int]) -> list[str]:
@@ -62,10 +70,6 @@ def read_current(spark: SparkSession, root: str, schema, buckets: set[int] | Non
     return spark.read.schema(schema).parquet(*_bucket_paths(root, held))
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
 def upsert(incoming: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame], DataFrame], key: str = "id") -> set[int]:
     """Merge ``incoming`` rows into the table; return the buckets that were rewritten.
 
@@ -73,8 +77,11 @@ def upsert(incoming: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame
     Buckets whose incoming rows are all in the table already stay as they are.
     """
     spark = incoming.sparkSession
-    held, versions = bucket_versions(spark, root), _versions(spark, root)
-    marked = incoming.select(_bucket(key).alias("bucket"), F.col(key).alias("key"), row_digest(incoming).alias("digest"))
+    manifest, versions = _manifest(spark, root), _versions(spark, root)
+    held = {row.bucket: row.held_by for row in manifest}
+    buckets = manifest[0].buckets if manifest else max(LEAST_BUCKETS, -(-incoming.count() // BUCKET_ROWS))
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    marked = incoming.select(bucket.alias("bucket"), F.col(key).alias("key"), row_digest(incoming).alias("digest"))
     if held:
         asked = {row.bucket for row in marked.select("bucket").distinct().collect()}
         current = read_current(spark, root, incoming.schema, asked)
@@ -83,13 +90,12 @@ def upsert(incoming: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame
     touched = {row.bucket for row in marked.select("bucket").distinct().collect()}
     if not touched:
         return touched
-    merged = merge(read_current(spark, root, incoming.schema, touched), incoming.where(_bucket(key).isin(sorted(touched))))
+    merged = merge(read_current(spark, root, incoming.schema, touched), incoming.where(bucket.isin(sorted(touched))))
     number = versions[-1][0] + 1 if versions else 1
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows = merged.withColumn("bucket", _bucket(key)).repartition(F.col("bucket"), F.pmod(F.hash(key), F.lit(4)))
-    rows.write.partitionBy("bucket").mode("errorifexists").parquet(f"{root.rstrip('/')}/data/version={number:06d}")
-    manifest = sorted((held | dict.fromkeys(touched, number)).items())
-    spark.createDataFrame(manifest, "bucket int, held_by int").coalesce(1).write.parquet(f"{root.rstrip('/')}/manifest/version={number:06d}")
+    merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").mode("errorifexists").parquet(f"{root.rstrip('/')}/data/version={number:06d}")
+    rows = [(*pair, buckets) for pair in sorted((held | dict.fromkeys(touched, number)).items())]
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{root.rstrip('/')}/manifest/version={number:06d}")
     return touched
 
 
