@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 SQL_TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
+    "double": T.DoubleType(),
     "string": T.StringType(),
     "timestamp": T.TimestampType(),
     "boolean": T.BooleanType(),

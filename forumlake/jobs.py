@@ -10,6 +10,7 @@ location from the session (see :mod:`forumlake.session`).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from forumlake.catalog import CATALOG, TABLE_NAMES, TableSpec, catalog_json
 from forumlake.operators.versions import latest_versions, one_row_per_id
-from forumlake.plans import activity, changes, community, links, models, publish, quality, questions, synonyms, tags, threads, users
+from forumlake.plans import activity, changes, community, links, models, publish, quality, questions, recommend, synonyms, tags, threads, users
 from forumlake.session import checkpoint_root, fresh_folder, output_root
-from forumlake.sources import curated, curation, ingest, xml_infer
+from forumlake.sources import curated, curation, erasure, ingest, undeclared, xml_infer
 from forumlake.sources.tables import read_table, table_path
 from forumlake.sources.xml_lines import classify_lines, lines_of, typed_records
 from forumlake.streaming import compaction, feeds
@@ -367,6 +368,12 @@ def ingest_from_catalog(spark: SparkSession, root: str, catalog: str | None = No
     return ingest.ingest_from_catalog(spark, _lines(spark, root), catalog or catalog_json(CATALOG), out, DEFAULT_RUN_DATE)
 
 
+def ingest_undeclared(spark: SparkSession, root: str, corrections: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """Ingest every file of the raw dump by the types that its lines show, corrected where the source means another."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return undeclared.ingest_undeclared(spark, _lines(spark, root), f"{output_root(spark)}/undeclared/{digest}", DEFAULT_RUN_DATE, corrections)
+
+
 def dump_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The typed records of a raw dump, by table."""
     lines = _lines(spark, root)
@@ -386,6 +393,12 @@ def curate_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return curation.curate_snapshot(spark, _forum_tables(spark, root), f"{output_root(spark)}/clean/{digest}", DEFAULT_RUN_DATE)
 
 
+def erase_accounts(spark: SparkSession, root: str, accounts: Sequence[int] = (3,)) -> DataFrame:
+    """Write the forum tables without the given accounts; by default those of the sample's one deletion request."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return erasure.erase_accounts(spark, _forum_tables(spark, root), accounts, f"{output_root(spark)}/erased/{digest}", DEFAULT_RUN_DATE)
+
+
 def post_content_as_of(spark: SparkSession, root: str) -> DataFrame:
     return changes.post_content_as_of(_t(spark, root, "post_history"))
 
@@ -495,6 +508,10 @@ def predict_acceptance(spark: SparkSession, root: str) -> DataFrame:
     return models.predict_acceptance(_t(spark, root, "posts"), _t(spark, root, "users"))
 
 
+def recommend_questions(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.recommend_questions(_t(spark, root, "votes"))
+
+
 def suggest_tags(spark: SparkSession, root: str) -> DataFrame:
     return models.suggest_tags(_t(spark, root, "posts"), _t(spark, root, "tags"))
 

@@ -14,10 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.sources.xml_lines import _TIMESTAMP, _XML_OPTIONS, ATTRIBUTE, element_problem, is_structural
+from forumlake.sources.xml_lines import _TIMESTAMP, _XML_OPTIONS, ATTRIBUTE, DOUBLE, element_problem, is_structural
 
 _BIGINT = r"^[+-]?[0-9]+\z"
-_DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 TYPE_ORDER = ("bigint", "double", "boolean", "timestamp", "string")
 
@@ -26,7 +25,7 @@ def _fits(value):
     low = F.lower(value)
     return {
         "bigint": value.rlike(_BIGINT) & value.try_cast("bigint").isNotNull(),
-        "double": value.rlike(_DOUBLE),
+        "double": value.rlike(DOUBLE),
         "boolean": low.isin("true", "false"),
         "timestamp": value.rlike(_TIMESTAMP) & F.concat(value, F.lit("Z")).try_cast("timestamp").isNotNull(),
     }

@@ -60,6 +60,7 @@ _BARE_AMPERSAND = r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)"
 
 # \z and not $, which also matches before a final line break.
 _INTEGER = r"^[+-]?[0-9]+\z"
+DOUBLE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
@@ -127,6 +128,8 @@ def _converted(value: Column, sql_type: str) -> Column:
         return value
     if sql_type in ("bigint", "int"):
         return F.when(value.rlike(_INTEGER), value.try_cast(sql_type))
+    if sql_type == "double":
+        return F.when(value.rlike(DOUBLE), value.try_cast("double"))
     if sql_type == "timestamp":
         return F.when(value.rlike(_TIMESTAMP), F.concat(value, F.lit("Z")).try_cast("timestamp"))
     if sql_type == "boolean":
@@ -154,6 +157,24 @@ def classify_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return parsed.select(*LINE_COLUMNS, reason.alias("reason"), *typed)
 
 
+def convertible_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed records of one file's lines, with NULL for values that do not convert.
+
+    Attributes are decoded under numbered names, so that some may differ only in case.
+    """
+    line, names = F.col("line"), [f.attribute for f in spec.fields]
+    records = lines.where(~is_structural(line, F.col("file_name")) & element_problem(line).isNull())
+    known = F.array(*map(F.lit, names))
+    numbered = F.transform(
+        F.regexp_extract_all(line, F.lit(ATTRIBUTE), 0),
+        lambda a: F.concat(F.lit(" a"), F.array_position(known, F.regexp_extract(a, ATTRIBUTE, 1)).cast("string"), F.lit("="), F.regexp_extract(a, ATTRIBUTE, 2)),
+    )
+    element = F.concat(F.lit("<row"), F.array_join(numbered, ""), F.lit("/>"))
+    decoded = F.from_xml(element, _raw_schema([f"a{i}" for i in range(1, len(names) + 1)]), _XML_OPTIONS)
+    raw = with_computed(records, {"raw": decoded})
+    return raw.select(*[_converted(F.col(f"raw.{_PREFIX}a{i}"), f.sql_type).alias(f.column) for i, f in enumerate(spec.fields, 1)])
+
+
 def typed_records(classified: DataFrame, spec: TableSpec) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*spec.columns)
 

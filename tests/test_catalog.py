@@ -31,7 +31,7 @@ def test_a_new_table_needs_only_a_catalog(spark, scratch_dir):
     assert read_xml_document(spark, path, spec).orderBy("id").collect() == typed.orderBy("id").collect()
 
 
-@pytest.mark.parametrize("wrong", [{"columns": ["id"]}, {"columns": ["id", "id", "label"]}, {"last_type": "double"}])
+@pytest.mark.parametrize("wrong", [{"columns": ["id"]}, {"columns": ["id", "id", "label"]}, {"last_type": "binary"}])
 def test_wrong_catalogs_raise(wrong):
     with pytest.raises(ValueError):
         load_catalog(catalog(**wrong))
