@@ -18,6 +18,10 @@ repeated strings are found, exactly, in four steps:
    that suffixes share with the last one out and never compares those bytes
    again.  Within a group of equal cores, repeated strings are those that an
    earlier suffix of the group has as well.
+
+A core with very many places, such as a licence line, would fill one range.
+Its strings go another way: each task keeps the earliest place of every string
+around such cores, and only those meet, dealt by the hash of the string.
 """
 
 from __future__ import annotations
@@ -46,7 +50,11 @@ CHUNK = 1 << 20
 #: Bytes that UTF-8 never has stand for what lies beyond a text.
 AFTER_END, BEFORE_START = 0xFF, 0xFE
 
+#: A core with more places than this is frequent; at most so many, the most frequent ones, are told apart.
+FREQUENT_PLACES, FREQUENT_CORES = 5000, 1_000_000
+
 REF = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("at", "<i4")])
+STRING = np.dtype([("first_half", "<u8"), ("second_half", "<u8"), ("doc_id", "<i8"), ("version", "<i8"), ("at", "<i4")])
 SPANS = "doc_id long, text_version long, start int, end int"
 
 
@@ -55,6 +63,11 @@ def core_tags(cores: np.ndarray) -> np.ndarray:
         return mixed(cores + GOLDEN)
 
 
+def core_names(tags: np.ndarray, buckets: int) -> np.ndarray:
+    """What a bucket knows of its cores: its number and half of their hash."""
+    return (tags % U64(buckets) << U64(32) | tags >> U64(32)).astype(np.int64)
+
+
 def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text's place in the list, byte, hash of the core) of every anchor."""
     sizes = np.array([len(t) for t in texts])
@@ -98,48 +111,84 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[
 
 
 def repeated_anchors(rows: DataFrame, buckets: int) -> DataFrame:
-    """``places`` (packed bytes) of each document's anchors whose core occurs again somewhere."""
+    """``places`` (packed bytes) of documents' anchors whose core occurs again somewhere.
+
+    Places can repeat.  Rows without places tell the frequent cores: ``core`` and ``n``.
+    A core that a chunk of texts has several times is known to repeat, so one
+    of its places meets those of other chunks for all.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = -1 - TaskContext.get().partitionId()
         for ids, versions, texts in chunks(batches):
             text, at, cores = find_anchors(texts)
             tags = core_tags(cores)
-            bucket = (tags % U64(buckets)).astype(np.int64)
+            _, first, of_tag, counts = np.unique(tags, return_index=True, return_inverse=True, return_counts=True)
+            first, times = np.sort(first), counts[of_tag]
+            bucket = (tags[first] % U64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            packs, keys = [], []
-            for b in np.flatnonzero(np.diff(cuts)).tolist():
-                here = order[cuts[b] : cuts[b + 1]]
+            dealt = [(b, first[order[cuts[b] : cuts[b + 1]]]) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+            dealt += [(own, again)] if len(again := np.flatnonzero(times > 1)) else []
+            packs = []
+            for _, here in dealt:
                 docs, of = np.unique(text[here], return_inverse=True)
                 names = np.array([(ids[d], versions[d]) for d in docs.tolist()], "<i8")
-                parts = (names, (tags[here] >> U64(32)).astype("<u4"), of.astype("<u4"), at[here].astype("<i4"))
+                parts = (names, (tags[here] >> U64(32)).astype("<u4"), of.astype("<u4"), at[here].astype("<i4"), times[here].astype("<u4"))
                 packs.append(struct.pack("<II", len(docs), len(here)) + b"".join(p.tobytes() for p in parts))
-                keys.append(b)
-            yield pa.record_batch({"bucket": pa.array(keys, pa.int32()), "pack": pa.array(packs, pa.binary())})
+            yield pa.record_batch({"bucket": pa.array([b for b, _ in dealt], pa.int32()), "pack": pa.array(packs, pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
-        names, tags, docs, places, known = [], [], [], [], 0
+        names, columns, known = [], [], 0
         for pack in table["pack"].to_pylist():
             n_docs, n = struct.unpack_from("<II", pack)
             names.append(np.frombuffer(pack, "<i8", 2 * n_docs, 8).reshape(-1, 2))
-            at = 8 + 16 * n_docs
-            tags.append(np.frombuffer(pack, "<u4", n, at))
-            docs.append(np.frombuffer(pack, "<u4", n, at + 4 * n).astype(np.int64) + known)
-            places.append(np.frombuffer(pack, "<i4", n, at + 8 * n))
+            column = np.frombuffer(pack, "<u4", 4 * n, 8 + 16 * n_docs).reshape(4, n).astype(np.int64)
+            column[1] += known
+            columns.append(column)
             known += n_docs
-        names, tags, docs, places = map(np.concatenate, (names, tags, docs, places))
-        order = np.argsort(tags, kind="stable")
-        same = tags[order[1:]] == tags[order[:-1]]
-        again = np.sort(order[np.r_[same, False] | np.r_[False, same]])
-        docs, places = docs[again], places[again]
+        names, (tags, docs, places, times) = np.concatenate(names), np.concatenate(columns, 1)
+        bucket, frequent, sums = table["bucket"][0].as_py(), np.empty(0, int), np.empty(0, int)
+        if bucket >= 0:
+            order = np.argsort(tags, kind="stable")
+            starts = np.flatnonzero(np.r_[True, tags[order[1:]] != tags[order[:-1]]])
+            sums = np.add.reduceat(times[order], starts)
+            frequent = (bucket << 32 | tags[order[starts]])[sums > FREQUENT_PLACES]
+            sums = sums[sums > FREQUENT_PLACES]
+            again = np.sort(order[np.repeat(np.diff(np.r_[starts, len(order)]) > 1, np.diff(np.r_[starts, len(order)]))])
+            docs, places = docs[again], places[again]
         cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.empty(0, int)
         found = names[docs[cuts]].reshape(-1, 2)
         packed = [p.astype("<i4").tobytes() for p in np.split(places, cuts[1:])] if len(cuts) else []
-        return pa.table({"doc_id": found[:, 0], "text_version": found[:, 1], "places": pa.array(packed, pa.binary())})
+        anchors = pa.table({"doc_id": found[:, 0], "text_version": found[:, 1], "places": pa.array(packed, pa.binary())})
+        return pa.concat_tables([anchors, pa.table({"core": frequent, "n": sums})], promote_options="default")
 
     packs = rows.mapInArrow(deal, "bucket int, pack binary")
-    found = packs.groupBy("bucket").applyInArrow(meet, "doc_id long, text_version long, places binary")
-    return found.groupBy("doc_id", "text_version").agg(F.collect_list("places").alias("places"))
+    return packs.groupBy("bucket").applyInArrow(meet, "doc_id long, text_version long, places binary, core long, n long")
+
+
+def strings_around(text: bytes, places: np.ndarray, doc_id: int, version: int) -> np.ndarray:
+    """All strings of a text that hold one of the places' cores."""
+    starts = np.unique(places[:, None] - np.arange(PLACES))
+    starts = starts[(starts >= 0) & (starts <= len(text) - LENGTH)]
+    found = np.empty(len(starts), STRING)
+    data, middle = np.frombuffer(text, np.uint8), starts + LENGTH // 2
+    with np.errstate(over="ignore"):
+        found["first_half"], found["second_half"] = substring_hashes(data, starts, middle), substring_hashes(data, middle, starts + LENGTH)
+    found["doc_id"], found["version"], found["at"] = doc_id, version, starts
+    return found
+
+
+def earliest_and_later(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest place of each string, and the spans (document, version, start, end) that the others cover."""
+    strings = strings[np.lexsort([strings[c] for c in ("at", "version", "doc_id", "second_half", "first_half")])]
+    later = np.zeros(len(strings), bool)
+    later[1:] = (strings["first_half"][1:] == strings["first_half"][:-1]) & (strings["second_half"][1:] == strings["second_half"][:-1])
+    old = np.stack([strings[c][later].astype(np.int64) for c in ("doc_id", "version", "at")], 1)
+    old = old[np.lexsort(old.T[::-1])]
+    apart = (old[1:, :2] != old[:-1, :2]).any(1) | (old[1:, 2] - old[:-1, 2] > LENGTH)
+    starts, ends = (np.r_[True, apart], np.r_[apart, True]) if len(old) else (np.empty(0, bool),) * 2
+    return strings[~later], np.column_stack((old[starts], old[ends, 2] + LENGTH))
 
 
 def suffix_keys(text: bytes, places: np.ndarray) -> np.ndarray:
@@ -149,7 +198,7 @@ def suffix_keys(text: bytes, places: np.ndarray) -> np.ndarray:
     at = places[:, None] + BEFORE
     keys[:, TAG : TAG + LENGTH] = padded[at + np.arange(LENGTH)]
     keys[:, TAG + LENGTH :] = padded[at - 1 - np.arange(BEFORE)]
-    core = np.ascontiguousarray(keys[:, TAG : TAG + CORE]).view("<u8").reshape(len(places), -1)
+    core = np.ascontiguousarray(keys[:, TAG : TAG + CORE]).view("<u8").reshape(len(places), CORE // 8)
     with np.errstate(over="ignore"):
         tag = np.zeros(len(places), U64)
         for column in core.T:
@@ -278,15 +327,24 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lowest = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(lowest.alias("doc_id"), text_version(F.col(text_col)).alias("text_version"), F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") >= LENGTH)
     ranges = partitions(docs.sparkSession)
-    places = stored(repeated_anchors(rows, ranges), "anchors")
+    key = ["doc_id", "text_version"]
+    anchors = stored(repeated_anchors(rows, ranges), "anchors")
+    places = anchors.where("places is not null").groupBy(*key).agg(F.collect_list("places").alias("places"))
+    cores = anchors.where("core is not null").orderBy(F.desc("n"), "core").limit(FREQUENT_CORES).select("core").toPandas()
+    frequent = docs.sparkSession.sparkContext.broadcast(np.sort(cores["core"].to_numpy(np.int64)))
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, refs = [np.empty((0, KEY), np.uint8)], [np.empty(0, REF)]
+        keys, refs, strings = [np.empty((0, KEY), np.uint8)], [np.empty(0, REF)], [np.empty(0, STRING)]
         for batch in batches:
             for doc_id, version, text, packed in zip(*(batch[c] for c in ("doc_id", "text_version", "text", "places"))):
                 text = text.as_buffer().to_pybytes()
                 at = np.unique(np.frombuffer(b"".join(packed.as_py()), "<i4"))
-                at = at[at <= len(text) - CORE]
+                if len(frequent.value):
+                    names = core_names(core_tags(substring_hashes(np.frombuffer(text, np.uint8), at, at + CORE)), ranges)
+                    often = np.isin(names, frequent.value)
+                    if often.any():
+                        strings.append(strings_around(text, at[often], doc_id.as_py(), version.as_py()))
+                        at = at[~often]
                 keys.append(suffix_keys(text, at))
                 of = np.empty(len(at), REF)
                 of["doc_id"], of["version"], of["at"] = doc_id.as_py(), version.as_py(), at
@@ -297,7 +355,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys, refs = keys[order], refs[order]
         again = shared_with_last(keys) == KEY
         spans = [(r[0], r[1], r[2] - b, r[2] + a) for k, r in zip(keys[again], refs[again].tolist()) for b, a in [room(k.tobytes())] if a + b >= LENGTH]
-        yield pa.record_batch({"range": pa.array([-1 - TaskContext.get().partitionId()], pa.int32()), "run": pa.array([np.array(spans, "<i8").tobytes()], pa.binary())})
+        strings, covered = earliest_and_later(np.concatenate(strings))
+        spans = np.array(spans, "<i8").tobytes() + covered.astype("<i8").tobytes()
+        yield pa.record_batch({"range": pa.array([-1 - TaskContext.get().partitionId()], pa.int32()), "run": pa.array([spans], pa.binary())})
+        of = (strings["first_half"] % U64(ranges)).astype(np.int64)
+        for r in np.unique(of).tolist():
+            yield pa.record_batch({"range": pa.array([ranges + r], pa.int32()), "run": pa.array([strings[of == r].tobytes()], pa.binary())})
         keys, refs = keys[~again], refs[~again]
         tags = np.ascontiguousarray(keys[:, :TAG]).view(">u4").ravel().astype(np.int64)
         cuts = np.searchsorted(tags * ranges >> 32, np.arange(ranges + 1))
@@ -310,11 +373,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         runs = table["run"].to_pylist()
         if table["range"][0].as_py() < 0:
             found = np.concatenate([np.frombuffer(r, "<i8").reshape(-1, 4) for r in runs])
+        elif table["range"][0].as_py() >= ranges:
+            _, found = earliest_and_later(np.concatenate([np.frombuffer(r, STRING) for r in runs]))
         else:
             found = np.array(list(repeats_in_range(merge_runs([unpack_run(r) for r in runs]))), np.int64).reshape(-1, 4)
         return pa.table({"doc_id": found[:, 0], "text_version": found[:, 1], "start": found[:, 2].astype(np.int32), "end": found[:, 3].astype(np.int32)})
 
-    key = ["doc_id", "text_version"]
     runs = rows.join(places.hint("shuffle_hash"), key).select(*key, "text", "places").mapInArrow(sort_runs, "range int, run binary")
     spans = runs.groupBy("range").applyInArrow(merge, SPANS)
     joined = F.expr(
