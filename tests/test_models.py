@@ -51,6 +51,36 @@ def test_tag_suggestions_do_as_well_as_popularity_on_held_out_questions(spark):
     assert precision >= 0.8 * baseline
 
 
+def labeled(spark):
+    """Questions whose words lean towards their tags, closure and acceptance, in the shape of posts."""
+    questions = spark.read.parquet(os.path.join(data_root(), "sf0.1", "labeled_questions.parquet"))
+    return questions.select(
+        "*", F.lit(1).alias("post_type_id"), F.lit(0).alias("score"), F.col("creation_date").alias("last_activity_date"), F.when(F.col("accepted_date").isNotNull(), F.col("id")).alias("accepted_answer_id")
+    )
+
+
+def test_models_learn_from_text(spark):
+    posts, users = labeled(spark), spark.read.parquet(os.path.join(data_root(), "sf0.1", "users.parquet"))
+    comments = spark.createDataFrame([], "id long, post_id long")
+    assert models.predict_question_closed(posts, users, comments).first()["held_out_auc"] > 0.6
+    assert models.predict_acceptance(posts, users).first()["held_out_auc"] > 0.55
+
+
+def test_suggested_tags_beat_popular_ones_where_text_tells(spark, monkeypatch):
+    posts, tags = labeled(spark), spark.read.parquet(os.path.join(data_root(), "sf0.1", "tags.parquet"))
+    suggested = models.suggest_tags(posts, tags).cache()
+    truth = posts.select("id", F.explode(distinct_tags("tags")).alias("tag"))
+    held = posts.join(suggested.where("held_out").select(F.col("question_id").alias("id")).distinct(), "id")
+    top = [r[0] for r in truth.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(3).collect()]
+    popular = truth.join(held.select("id"), "id").where(F.col("tag").isin(top)).count() / (3 * held.count())
+    assert models.tag_suggestion_precision(suggested, posts).first()[0] > 1.5 * popular
+    monkeypatch.setattr(models, "TAGS_PER_MODEL", 70)
+    in_parts = {(r.question_id, r["rank"]): r for r in models.suggest_tags(posts, tags).collect()}
+    whole = suggested.collect()
+    assert len(in_parts) == len(whole)
+    assert all(abs(in_parts[r.question_id, r["rank"]].score - r.score) < 1e-6 for r in whole)
+
+
 def test_segments_cover_every_account(spark):
     rows = jobs.user_segments(spark, _root()).collect()
     users = spark.read.parquet(os.path.join(_root(), "users.parquet"))
