@@ -394,7 +394,7 @@ def curate_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erase_accounts(spark: SparkSession, root: str, accounts: Sequence[int] = (3,)) -> DataFrame:
-    """Write the forum tables without the given accounts; by default those of the sample's one deletion request."""
+    """Write the forum tables without the given accounts."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return erasure.erase_accounts(spark, _forum_tables(spark, root), accounts, f"{output_root(spark)}/erased/{digest}", DEFAULT_RUN_DATE)
 
