@@ -34,11 +34,11 @@ def shingle(words: Column, at: Column, width: int) -> Column:
 
 
 def benchmark_windows(items: DataFrame, window: int, item_id: str, text_col: str) -> DataFrame:
-    """Different windows with the ids of the items that have them."""
+    """``item``, ``window`` and ``window_id`` for each window of each item, once."""
     rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), words_of(F.col(text_col)).alias("words")).where("size(words) > 0")
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - window))
     cut = rows.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i + 1, window))).alias("window"))
-    return cut.groupBy("window").agg(F.collect_set("item").alias("items")).withColumn("window_id", F.xxhash64("window"))
+    return cut.distinct().withColumn("window_id", F.xxhash64("window"))
 
 
 def at_each_word(docs: DataFrame, widths: list[int]) -> DataFrame:
@@ -63,7 +63,8 @@ def find_benchmark_passages(
     has no words.  Rows that repeat an id are judged each; other columns are
     ignored.
     """
-    windows = stored(benchmark_windows(items, window, item_id, item_text), "windows")
+    owners = stored(benchmark_windows(items, window, item_id, item_text), "item-windows")
+    windows = stored(owners.select("window_id", "window").distinct(), "windows")
     n_windows = windows.count()
     blocks = max(1, -(-n_windows // BLOCK_WINDOWS))
     widths = [r[0] for r in windows.select(F.least(F.lit(SHINGLE), F.size("window"))).distinct().collect()] or [SHINGLE]
@@ -74,7 +75,7 @@ def find_benchmark_passages(
 
     width = F.least(F.lit(SHINGLE), F.size("window"))
     offsets = F.explode(F.sequence(F.lit(0), F.size("window") - width)).alias("offset")
-    shingles = windows.select("window_id", "window", "items", offsets)
+    shingles = windows.select("window_id", "window", offsets)
     hashed = F.coalesce(*[F.when(F.least(F.lit(SHINGLE), F.size("window")) == w, shingle(F.col("window"), F.col("offset"), w)) for w in widths])
     shingles = stored(shingles.withColumn("shingle", hashed), "window-shingles")
 
@@ -84,8 +85,8 @@ def find_benchmark_passages(
 
     rarity = reduce(DataFrame.unionByName, map(frequency, range(blocks))).groupBy("shingle").agg(F.max("n").alias("n"))
     first = F.min_by(F.struct("shingle", "offset"), F.struct(F.coalesce("n", F.lit(0)), "offset"))
-    rarest = shingles.join(rarity, "shingle", "left").groupBy("window_id", "window", "items").agg(first.alias("first"), F.min(F.coalesce("n", F.lit(0))).alias("n"))
-    prefixes = stored(rarest.where("n > 0").select("window_id", "window", "items", F.col("first.shingle").alias("prefix"), F.col("first.offset").alias("offset")), "prefixes")
+    rarest = shingles.join(rarity, "shingle", "left").groupBy("window_id", "window").agg(first.alias("first"), F.min(F.coalesce("n", F.lit(0))).alias("n"))
+    prefixes = stored(rarest.where("n > 0").select("window_id", "window", F.col("first.shingle").alias("prefix"), F.col("first.offset").alias("offset")), "prefixes")
 
     placed = at_each_word(rows.withColumn("row", F.monotonically_increasing_id()), widths)
     start, length = F.col("at") - F.col("offset"), F.size("window")
@@ -93,15 +94,19 @@ def find_benchmark_passages(
     def hits(i: int) -> DataFrame:
         fits = (F.col("shingle") == F.col("prefix")) & (start >= 0) & (start + length <= F.size("words")) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window"))
         found = placed.join(F.broadcast(block(prefixes, i)), fits, "left").where("window is not null or at is null or at = 0")
-        return found.select("row", "doc_id", "text_version", F.size("words").alias("n_words"), start.alias("start"), (start + length).alias("end"), "items")
+        return found.select("row", "doc_id", "text_version", F.size("words").alias("n_words"), start.alias("start"), (start + length).alias("end"), "window_id")
 
     found = reduce(DataFrame.unionByName, map(hits, range(blocks)))
     in_order = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(in_order), F.lit(0))))
     per_doc = found.withColumn("new", F.coalesce(covered, F.lit(0))).groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("text_version").alias("text_version"), F.max("n_words").cast("long").alias("n_words"), F.sum("new").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")
+        F.first("doc_id").alias("doc_id"), F.first("text_version").alias("text_version"), F.max("n_words").cast("long").alias("n_words"), F.sum("new").alias("n_hit"), F.collect_set("window_id").alias("window_ids")
     )
-    return per_doc.drop("row")
+    per_doc = stored(per_doc, "hits")  # item ids join only what has windows, however many items share one
+    hit = per_doc.where("size(window_ids) > 0").select("row", F.explode("window_ids").alias("window_id"))
+    named = hit.join(owners.select("window_id", "item"), "window_id").groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("item_ids"))
+    none = F.array().cast("array<string>")
+    return per_doc.join(named, "row", "left").select("doc_id", "text_version", "n_words", "n_hit", F.coalesce("item_ids", none).alias("item_ids"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
