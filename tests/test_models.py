@@ -81,6 +81,24 @@ def test_suggested_tags_beat_popular_ones_where_text_tells(spark, monkeypatch):
     assert all(abs(in_parts[r.question_id, r["rank"]].score - r.score) < 1e-6 for r in whole)
 
 
+def test_more_tags_take_no_more_jobs(spark, monkeypatch):
+    rows = [(i, 1, f"word{i % 40} text", "", f"<t{i % 40}>", i) for i in range(200)]  # made up for the test
+    posts = spark.createDataFrame(rows, "id long, post_type_id int, title string, body string, tags string, score int").select(
+        "*", *[F.lit(None).cast("timestamp").alias(c) for c in ("creation_date", "last_activity_date", "closed_date")], *[F.lit(None).cast("long").alias(c) for c in ("owner_user_id", "accepted_answer_id")]
+    )
+    tags = spark.createDataFrame([(f"t{i}",) for i in range(40)], "tag_name string")
+
+    def jobs_for(tags_per_model):
+        monkeypatch.setattr(models, "TAGS_PER_MODEL", tags_per_model)
+        group = f"suggestions-{tags_per_model}"
+        spark.sparkContext.setJobGroup(group, group)
+        found = models.suggest_tags(posts, tags).collect()
+        assert {r.question_id for r in found} == set(range(200))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(5) <= jobs_for(40) + 2
+
+
 def test_segments_cover_every_account(spark):
     rows = jobs.user_segments(spark, _root()).collect()
     users = spark.read.parquet(os.path.join(_root(), "users.parquet"))
