@@ -369,18 +369,18 @@ ORDER BY n_accepted DESC, n_answers DESC, owner_user_id ASC LIMIT 20
 def title_word_counts(posts: DataFrame) -> DataFrame:
     """Word frequencies over current question titles, case-folded.
 
-    Each question's words are first counted per (question, word) and then
-    per word, so ``n_questions`` needs no distinct aggregate.
+    A title's words are sorted within its row, so that the first of equal
+    ones counts the question.  Nothing is grouped by question: memory grows
+    with the different words and not with the titles.
     """
     q = _questions(posts, ["title"]).where(F.col("title").isNotNull())
-    per_question = (
-        q.select("id", F.explode(words(casefold("title"))).alias("word"))
-        .groupBy("id", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    listed = q.select(F.array_sort(words(casefold("title"))).alias("words"))
+    each = listed.select("words", F.posexplode("words").alias("at", "word"))
+    is_first = (F.col("at") == 0) | (F.get("words", F.col("at") - 1) != F.col("word"))
     return (
-        per_question.groupBy("word")
-        .agg(F.sum("n").cast("bigint").alias("n_occurrences"), F.count(F.lit(1)).alias("n_questions"))
+        each.select("word", is_first.alias("is_first"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n_occurrences"), F.count_if("is_first").alias("n_questions"))
         .orderBy(F.col("n_occurrences").desc(), "word")
     )
 

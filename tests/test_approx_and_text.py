@@ -1,5 +1,6 @@
 import math
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -69,6 +70,15 @@ def test_title_words_ignore_case(spark):
     assert got == {"strasse": (3, 2), "it's": (1, 1), "ünïcode": (1, 1), "42": (1, 1)}
 
 
+def test_title_words_are_not_grouped_by_question(spark, capsys):
+    posts = spark.createDataFrame([(1, 1, "a b a", "x", 0)], "id long, post_type_id int, title string, body string, score int")
+    found = questions.title_word_counts(posts.withColumn("last_activity_date", F.current_timestamp()))
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 1), ("b", 1, 1)}
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "keys=[word#" in plan and not re.search(r"keys=\[id#\w+, word#", plan)
+
+
 def test_location_keys(spark):
     # made-up locations for the test
     rows = [(1, "  New   York "), (2, "new york"), (3, "ＮＥＷ YORK"), (4, "   "), (5, None), (6, "Köln")]
