@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.columns import row_digest
 from forumlake.operators.versions import latest_versions
+from forumlake.session import checkpoint_root, fresh_folder
 
 #: Rows of a bucket when a table is new, and the fewest buckets.
-BUCKET_ROWS, LEAST_BUCKETS = 1_000_000, 8
+BUCKET_ROWS, LEAST_BUCKETS = 250_000, 8
 
 MANIFEST = "bucket int, held_by int, buckets int"
 
@@ -76,27 +77,45 @@ def upsert(incoming: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame
     ``merge`` takes current and incoming rows and returns one row per key.
     Buckets whose incoming rows are all in the table already stay as they are.
     """
-    spark = incoming.sparkSession
-    manifest, versions = _manifest(spark, root), _versions(spark, root)
-    held = {row.bucket: row.held_by for row in manifest}
-    buckets = manifest[0].buckets if manifest else max(LEAST_BUCKETS, -(-incoming.count() // BUCKET_ROWS))
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    spark, manifest = incoming.sparkSession, _manifest(incoming.sparkSession, root)
+    if not manifest:
+        rows = incoming.count()
+        merged = merge(spark.createDataFrame([], incoming.schema), incoming)
+        return _write_buckets(merged, root, key, {}, max(LEAST_BUCKETS, -(-rows // BUCKET_ROWS))) if rows else set()
+    bucket = _bucket(key, manifest[0].buckets)
     marked = incoming.select(bucket.alias("bucket"), F.col(key).alias("key"), row_digest(incoming).alias("digest"))
-    if held:
-        asked = {row.bucket for row in marked.select("bucket").distinct().collect()}
-        current = read_current(spark, root, incoming.schema, asked)
-        known = current.select(F.col(key).alias("key"), row_digest(current).alias("digest"))
-        marked = marked.join(known, ["key", "digest"], "left_anti")
-    touched = {row.bucket for row in marked.select("bucket").distinct().collect()}
+    asked = {row.bucket for row in marked.select("bucket").distinct().collect()}
+    current = read_current(spark, root, incoming.schema, asked)
+    known = current.select(F.col(key).alias("key"), row_digest(current).alias("digest"))
+    touched = {row.bucket for row in marked.join(known, ["key", "digest"], "left_anti").select("bucket").distinct().collect()}
+    return _rewrite(incoming, root, merge, key, manifest, touched)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _rewrite(incoming: DataFrame, root: str, merge: Callable[[DataFrame, DataFrame], DataFrame], key: str, manifest: list, touched: set[int]) -> set[int]:
+    """Merge ``incoming`` rows into the ``touched`` buckets."""
     if not touched:
         return touched
-    merged = merge(read_current(spark, root, incoming.schema, touched), incoming.where(bucket.isin(sorted(touched))))
+    buckets = manifest[0].buckets
+    current = read_current(incoming.sparkSession, root, incoming.schema, touched)
+    merged = merge(current, incoming.where(_bucket(key, buckets).isin(sorted(touched))))
+    return _write_buckets(merged, root, key, {row.bucket: row.held_by for row in manifest}, buckets)
+
+
+def _write_buckets(merged: DataFrame, root: str, key: str, held: dict[int, int], buckets: int) -> set[int]:
+    """Write whole buckets as a new version, beside those ``held`` by older ones; return the written ones."""
+    spark, versions = merged.sparkSession, _versions(merged.sparkSession, root)
     number = versions[-1][0] + 1 if versions else 1
+    path = f"{root.rstrip('/')}/data/version={number:06d}"
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").mode("errorifexists").parquet(f"{root.rstrip('/')}/data/version={number:06d}")
-    rows = [(*pair, buckets) for pair in sorted((held | dict.fromkeys(touched, number)).items())]
+    merged.withColumn("bucket", _bucket(key, buckets)).repartition("bucket").write.partitionBy("bucket").mode("errorifexists").parquet(path)
+    written = {row.bucket for row in spark.read.schema("bucket int").parquet(path).distinct().collect()}
+    rows = [(*pair, buckets) for pair in sorted((held | dict.fromkeys(written, number)).items())]
     spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{root.rstrip('/')}/manifest/version={number:06d}")
-    return touched
+    return written
 
 
 def upsert_current_posts(spark: SparkSession, incoming: DataFrame, root: str) -> DataFrame:
@@ -113,14 +132,25 @@ def apply_increment(current: DataFrame, increment: DataFrame, root: str) -> Data
     after, and the increment's added, changed and unchanged ones.
     """
     spark = current.sparkSession
+    scratch = fresh_folder(checkpoint_root(spark), "increment")
+    increment.write.parquet(f"{scratch}/rows")  # several steps use it, and it may come from parsed text
+    increment = spark.read.schema(increment.schema).parquet(f"{scratch}/rows")
     upsert(current, root, lambda old, new: new)
-    before = read_current(spark, root, current.schema)
+    before, manifest = read_current(spark, root, current.schema), _manifest(spark, root)
     known = before.select("id", row_digest(before).alias("known"))
-    new = increment.select("id", row_digest(increment).alias("row"))
-    counts = new.join(known, "id", "left").agg(
-        F.count_if(F.col("known").isNull()).alias("n_added"), F.count_if(F.col("known") != F.col("row")).alias("n_changed"), F.count_if(F.col("known") == F.col("row")).alias("n_unchanged")
-    )
-    counts = before.agg(F.count(F.lit(1)).alias("n_before")).join(counts).first()  # single rows
-    upsert(increment, root, lambda old, new: old.join(new.select("id"), "id", "left_anti").unionByName(new))
+    bucket = _bucket("id", manifest[0].buckets if manifest else LEAST_BUCKETS)
+    new = increment.select("id", bucket.alias("bucket"), row_digest(increment).alias("row"))
+    state = F.when(F.col("known").isNull(), "added").when(F.col("known") != F.col("row"), "changed").otherwise("unchanged")
+    found = new.join(known, "id", "left").groupBy("bucket", state.alias("state")).count().collect()  # three rows per bucket at most
+    n = {state: sum(row["count"] for row in found if row.state == state) for state in ("added", "changed", "unchanged")}
+    n_before = before.count()
+
+    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new.select("id"), "id", "left_anti").unionByName(new)
+
+    if manifest:
+        _rewrite(increment, root, replace, "id", manifest, {row.bucket for row in found if row.state != "unchanged"})
+    else:
+        upsert(increment, root, replace)
     after = read_current(spark, root, current.schema).count()
-    return spark.createDataFrame([(*counts, after)], "n_before bigint, n_added bigint, n_changed bigint, n_unchanged bigint, n_after bigint")
+    return spark.createDataFrame([(n_before, *n.values(), after)], "n_before bigint, n_added bigint, n_changed bigint, n_unchanged bigint, n_after bigint")

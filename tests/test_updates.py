@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from forumlake import jobs
 from forumlake.catalog import CATALOG
 from forumlake.plans.synonyms import final_names, merge_tag_synonyms
@@ -21,6 +23,19 @@ def test_increment_counts_and_rewrites_little(spark, scratch_dir):
     assert sorted(bucket_versions(spark, scratch_dir).values())[-3:] in ([1, 2, 2], [1, 1, 2])
 
 
+def test_increment_is_computed_once(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        computed.add(1)
+        return value
+
+    current = spark.createDataFrame([(str(i), i) for i in range(100)], "id string, a int")
+    increment = spark.createDataFrame([("1", 1), ("2", 0), ("new", 5)], "id string, a int").select(F.udf(counted, "string")("id").alias("id"), "a")
+    assert tuple(apply_increment(current, increment, scratch_dir).first()) == (100, 1, 1, 1, 101)
+    assert computed.value == 3
+
+
 def test_incremental_dump_covers_all_tables(spark, sf001):
     for r in jobs.apply_incremental_dump(spark, sf001).collect():
         assert r.n_after == r.n_before + r.n_added
