@@ -36,7 +36,7 @@ from forumlake.llm.hashing import GOLDEN, U64, mixed
 from forumlake.llm.links import connect, decided, links_left, parity_sketch, sketches_allow
 from forumlake.llm.near_duplicates import word_hashes
 from forumlake.operators.graph import connected_components
-from forumlake.operators.skew import attach_groups
+from forumlake.operators.skew import HOT_SHARE, attach_groups
 
 SHINGLE = 5
 #: Link texts when their shingles in common are at least this percentage of all they have.
@@ -45,6 +45,8 @@ PERCENT = 80
 VALUE_BITS = 48
 #: Sets of a bucket that one task compares with as many others.
 BLOCK = 4096
+#: Values that are looked up as frequent ones, at most; no more can exceed HOT_SHARE.
+MOST_FREQUENT = 10_000
 
 
 def shingle_set(text: str) -> np.ndarray:
@@ -137,14 +139,29 @@ def describe_texts(rows: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(describing, "doc_id long, text_version long, set_id long, size long, sketch binary, parts array<long>, given_up array<int>")
 
 
-def bucket_members(found: DataFrame) -> DataFrame:
-    """Sets that keep an equal value: part, set_id and the pair of blocks to compare; of buckets with the same sets one stays."""
+def shared_values(found: DataFrame) -> DataFrame:
+    """Values that different sets keep: set_id, part, given_up and ``times``, how often the value is kept.
+
+    Nearly all values belong to one set only, so all of them travel once, to
+    be counted next to their sets.  Values that many sets keep would burden
+    one task; they are broadcast, and their rows stay where they are.  A value
+    missing from that list, or counted a little wrong there, changes no result:
+    all sets see the same number.
+    """
     keyed = found.select("set_id", F.explode(F.arrays_zip("parts", "given_up")).alias("p")).select("set_id", F.col("p.parts").alias("part"), F.col("p.given_up").alias("given_up"))
     n_keyed = found.agg(F.sum(F.size("parts"))).first()[0] or 0
-    repeated = stored(keyed.groupBy("part").agg(F.count("*").alias("n")).where("n > 1").withColumn("times", F.col("n")), "repeated-parts")
-    common = attach_groups(keyed, repeated, "part", n_keyed).distinct()
+    top = keyed.agg(F.expr(f"approx_top_k(part, {MOST_FREQUENT}, {2 * MOST_FREQUENT})").alias("top")).select(F.inline("top").alias("part", "times"))
+    frequent = F.broadcast(stored(top.where(F.col("times") > n_keyed * HOT_SHARE), "frequent-parts"))
+    same = Window.partitionBy("part")
+    rare = keyed.join(frequent, "part", "left_anti").withColumns({"times": F.count("*").over(same), "low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
+    columns = ["set_id", "part", "given_up", "times"]
+    return rare.where("low != high").select(*columns).unionByName(keyed.join(frequent, "part").select(*columns)).distinct()
+
+
+def bucket_members(found: DataFrame) -> DataFrame:
+    """Sets that keep an equal value: part, set_id and the pair of blocks to compare; of buckets with the same sets one stays."""
     most_common = Window.partitionBy("set_id", F.shiftright("part", VALUE_BITS), F.col("given_up") > 0).orderBy(F.desc("times"), "part")
-    kept = common.withColumn("place", F.row_number().over(most_common)).where("place > given_up").select("part", "set_id")
+    kept = shared_values(found).withColumn("place", F.row_number().over(most_common)).where("place > given_up").select("part", "set_id")
     kept = stored(kept, "kept-parts")
     sets = kept.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("sets")).where("n > 1")
     different = sets.groupBy("sets", "n").agg(F.min("part").alias("part")).select("part", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))

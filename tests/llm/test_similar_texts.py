@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from forumlake.llm import jobs
+from forumlake.llm.common import stored
 from forumlake.llm.hard_negatives import mine_hard_negatives
 from forumlake.llm.periodic_runs import find_runs, word_runs
 from forumlake.llm.similarity_join import similar_components
@@ -71,6 +72,32 @@ def test_components_when_buckets_are_cut_into_blocks(spark, monkeypatch):
     assert sorted(map(tuple, similar_components(docs).collect()), key=repr) == components(rows)
 
 
+@pytest.mark.parametrize("share", [0.002, 1])
+def test_components_however_many_values_count_as_frequent(spark, monkeypatch, share):
+    monkeypatch.setattr("forumlake.llm.similarity_join.HOT_SHARE", share)
+    rows = families()
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], DOCS).repartition(5)
+    assert sorted(map(tuple, similar_components(docs).collect()), key=repr) == components(rows)
+
+
+def test_values_of_all_sets_are_shuffled_once(spark, monkeypatch):
+    plans = {}
+
+    def recorded(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr("forumlake.llm.similarity_join.stored", recorded)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if no table were small
+    try:
+        similar_components(spark.createDataFrame([(*r, "x", 1) for r in families()[:60]], DOCS)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    before_buckets = list(plans.values())[: list(plans).index("kept-parts") + 1]
+    assert sum(plan.count("Exchange hashpartitioning(part#") for plan in before_buckets) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)], [(1, "no partner at all for this text", "x", 1)]])
 def test_components_without_links(spark, rows):
     found = similar_components(spark.createDataFrame(rows, DOCS)).collect()
