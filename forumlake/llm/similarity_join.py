@@ -1,17 +1,14 @@
-"""All texts whose shingles are similar enough, joined by parity sketches.
+"""All texts whose shingles are similar enough, joined by their rarest shingles.
 
 A text's set is its distinct five-word shingles.  Hashing every shingle to
 one bit and flipping it gives a sketch: two sets differ in at least as many
-shingles as their sketches differ in bits.  The shingles are also dealt to
-parts, each summed up by the exclusive or of its hashes.  Sets that differ
-in at most d shingles differ in at most d parts, so they agree on all
-others.
-
-1. Sets of one size band get the same number of parts, half as many again as
-   may differ.  Each set keeps one part more than may differ: full parts
-   before those of one shingle and empty ones, and rare values before common
-   ones.  Of two similar sets, both keep a part on which they agree.
-2. Sets that keep the same value meet in a bucket, where sketches rule out
+shingles as their sketches differ in bits.
+
+1. Shingles are counted, many to a counter, which tells rare from common ones.
+   With all shingles in one order, rare before common, each set keeps its
+   first ones: one more than a similar set may lack.  Of two similar sets,
+   both keep the first shingle that they have in common.
+2. Sets of similar size that keep the same shingle meet in a bucket, where sketches rule out
    nearly all pairs.  What is left connects the bucket's sets to groups; only
    enough pairs to span each group leave it.
 3. The shingles themselves decide about those pairs.
@@ -19,7 +16,7 @@ others.
    decided too.
 
 Every similar pair shares a bucket and is either decided or within one
-component, so components are exact, up to equal 64-bit hashes.
+component, so components are exact, up to equal hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlake.llm.common import small_side, stored, text_version
@@ -41,11 +38,13 @@ from forumlake.operators.skew import HOT_SHARE, attach_groups
 SHINGLE = 5
 #: Link texts when their shingles in common are at least this percentage of all they have.
 PERCENT = 80
-#: Bits of a part's value; the bits above hold the size band.
-VALUE_BITS = 48
+#: Counters of shingles, and how many of them travel in a row.
+COUNTERS, COUNTER_ROW = 1 << 20, 1 << 12
+#: Bits of a kept shingle's hash; the bits above say how common it is.
+VALUE_BITS = 56
 #: Sets of a bucket that one task compares with as many others.
 BLOCK = 4096
-#: Values that are looked up as frequent ones, at most; no more can exceed HOT_SHARE.
+#: Kept shingles that are looked up as frequent ones, at most; no more can exceed HOT_SHARE.
 MOST_FREQUENT = 10_000
 
 
@@ -60,52 +59,47 @@ def shingle_set(text: str) -> np.ndarray:
         return np.unique(mixed(shingles))
 
 
-def may_differ(size: int, percent: int) -> int:
-    """Shingles in which a set of this size can differ from a similar one: at most, the other has them all and more."""
-    return size * (100 - percent) // percent
+def may_lack(size: int, percent: int) -> int:
+    """Shingles of a set of this size that a similar one can lack."""
+    return size * (100 - percent) // 100
 
 
-def bands(size: int, percent: int) -> range:
-    """Size bands of factor two in which a set can be the smaller or the larger of two similar ones."""
-    own = size.bit_length() - 1
-    return range(own, own + 1 + (100 * size >= percent << own + 1))
+def commonness(rows: DataFrame) -> np.ndarray:
+    """For each counter, on a logarithmic scale, how many texts have its shingles."""
 
+    def counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int32)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                hashes = np.concatenate([shingle_set(text.as_py() or "") for text in batch["text"].slice(start, 1000)])
+                counts += np.bincount(counter(hashes), minlength=COUNTERS).astype(np.int32)
+        if counts.any():
+            yield pa.record_batch({"at": pa.array(range(0, COUNTERS, COUNTER_ROW), pa.int32()), "counts": pa.array([x.tobytes() for x in counts.reshape(-1, COUNTER_ROW)], pa.binary())})
 
-def sketch_bits(band: int) -> int:
-    return max(64, 8 << band)
+    def adding(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.int32).astype(np.int64) for x in table["counts"])
+        scale = np.minimum(8 * np.log2(1 + total), 255).astype(np.uint8)
+        return pa.table({"at": table["at"].slice(0, 1), "scale": pa.array([scale.tobytes()], pa.binary())})
 
+    found = rows.select("text").mapInArrow(counting, "at int, counts binary").groupBy("at").applyInArrow(adding, "at int, scale binary")
+    common = np.zeros(COUNTERS, np.uint8)
+    for row in found.collect():
+        common[row["at"] : row["at"] + COUNTER_ROW] = np.frombuffer(row["scale"], np.uint8)
+    return common
 
-def part_values(hashes: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the parts that can be kept, and for each how many of the set's most common values to give up.
 
-    The latter is 0 for parts that stay in any case.
-    """
-    n_parts = 3 * may_differ((2 << band) - 1, percent) // 2 + 1
-    part = ((hashes >> U64(24)) % U64(n_parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    count = np.bincount(part, minlength=n_parts)
-    value = np.arange(n_parts, dtype=U64) * GOLDEN
-    filled = np.flatnonzero(count)
-    value[filled] ^= np.bitwise_xor.reduceat(hashes[order], (np.cumsum(count) - count)[filled])
-    value = mixed(value) >> U64(64 - VALUE_BITS) | U64(band) << U64(VALUE_BITS)
-    kinds = [value[count > 1], value[count == 1], value[count == 0]]
-    wanted, given_up, taken = may_differ(len(hashes), percent) + 1, [], []
-    for kind in kinds:
-        if wanted > 0:
-            taken.append(kind)
-            given_up.append(np.full(len(kind), max(0, len(kind) - wanted), np.int32))
-            wanted -= len(kind)
-    return np.concatenate(taken).view(np.int64), np.concatenate(given_up)
-
-
-def describe(hashes: np.ndarray, percent: int) -> dict:
-    """Sketch and part values of a set."""
+def counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> U64(40)).astype(np.int64) & (COUNTERS - 1)
+
+
+def describe(hashes: np.ndarray, percent: int, common: np.ndarray) -> dict:
+    """Sketch of a set, and the shingles that it keeps."""
     size = len(hashes)
-    if not may_differ(size, percent):
+    if size * (100 - percent) < percent:
         return {}  # similar sets are equal
-    found = [part_values(hashes, band, percent) for band in bands(size, percent)]
-    value, given_up = (np.concatenate(x) for x in zip(*found))
-    return {"sketch": parity_sketch(hashes, sketch_bits(bands(size, percent)[-1])).tobytes(), "parts": value, "given_up": given_up}
+    order = common[counter(hashes)].astype(U64) << U64(VALUE_BITS) | hashes & U64((1 << VALUE_BITS) - 1)
+    last = may_lack(size, percent)
+    return {"sketch": parity_sketch(hashes, max(64, 4 << size.bit_length())).tobytes(), "parts": np.partition(order, last)[: last + 1].view(np.int64)}
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -119,8 +113,9 @@ def folded(sketches: list[bytes]) -> np.ndarray:
 
 
 def describe_texts(rows: DataFrame, percent: int) -> DataFrame:
-    """doc_id, text_version, set_id and size of every row; sketch, parts and given_up for one of a task's equal sets."""
-    schema = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("parts", pa.list_(pa.int64())), ("given_up", pa.list_(pa.int32()))])
+    """doc_id, text_version, set_id and size of every row; sketch and parts (kept shingles) for one of a task's equal sets."""
+    common = commonness(rows)
+    schema = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary()), ("parts", pa.list_(pa.int64()))])
 
     def describing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -131,37 +126,40 @@ def describe_texts(rows: DataFrame, percent: int) -> DataFrame:
                     with np.errstate(over="ignore"):
                         hashes = shingle_set(text.as_py() or "")
                         key = set_id(hashes)
-                        found.append({"set_id": key, "size": len(hashes)} | ({} if key in seen else describe(hashes, percent)))
+                        found.append({"set_id": key, "size": len(hashes)} | ({} if key in seen else describe(hashes, percent, common)))
                     seen.add(key)
                 described = pa.RecordBatch.from_pylist(found, schema)
                 yield pa.RecordBatch.from_arrays([some["doc_id"], some["text_version"], *described.columns], ["doc_id", "text_version", *schema.names])
 
-    return rows.mapInArrow(describing, "doc_id long, text_version long, set_id long, size long, sketch binary, parts array<long>, given_up array<int>")
+    return rows.mapInArrow(describing, "doc_id long, text_version long, set_id long, size long, sketch binary, parts array<long>")
 
 
 def shared_values(found: DataFrame) -> DataFrame:
-    """Values that different sets keep: set_id, part, given_up and ``times``, how often the value is kept.
+    """Shingles that different sets keep: set_id, size and part.
 
-    Nearly all values belong to one set only, so all of them travel once, to
-    be counted next to their sets.  Values that many sets keep would burden
-    one task; they are broadcast, and their rows stay where they are.  A value
-    missing from that list, or counted a little wrong there, changes no result:
-    all sets see the same number.
+    Nearly all kept shingles belong to one set only, so all of them travel
+    once, to meet their like.  Those that many sets keep would burden one
+    task; they are broadcast, and their rows stay where they are.  A shingle
+    missing from that list changes no result.
     """
-    keyed = found.select("set_id", F.explode(F.arrays_zip("parts", "given_up")).alias("p")).select("set_id", F.col("p.parts").alias("part"), F.col("p.given_up").alias("given_up"))
+    keyed = found.select("set_id", F.col("size").cast("int").alias("size"), F.explode("parts").alias("part"))
     n_keyed = found.agg(F.sum(F.size("parts"))).first()[0] or 0
     top = keyed.agg(F.expr(f"approx_top_k(part, {MOST_FREQUENT}, {2 * MOST_FREQUENT})").alias("top")).select(F.inline("top").alias("part", "times"))
-    frequent = F.broadcast(stored(top.where(F.col("times") > n_keyed * HOT_SHARE), "frequent-parts"))
+    frequent = F.broadcast(stored(top.where(F.col("times") > n_keyed * HOT_SHARE).select("part"), "frequent-parts"))
     same = Window.partitionBy("part")
-    rare = keyed.join(frequent, "part", "left_anti").withColumns({"times": F.count("*").over(same), "low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
-    columns = ["set_id", "part", "given_up", "times"]
-    return rare.where("low != high").select(*columns).unionByName(keyed.join(frequent, "part").select(*columns)).distinct()
+    rare = keyed.join(frequent, "part", "left_anti").withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)})
+    columns = ["set_id", "size", "part"]
+    return rare.where("low != high").select(*columns).distinct().unionByName(keyed.join(frequent, "part").select(*columns).distinct())
+
+
+def size_bands(percent: int) -> Column:
+    """Bands of factor two, from that of the set's own size to that of the largest similar set."""
+    return F.sequence(F.length(F.bin("size")), F.length(F.bin(F.expr(f"size * 100L div {percent}"))))
 
 
-def bucket_members(found: DataFrame) -> DataFrame:
-    """Sets that keep an equal value: part, set_id and the pair of blocks to compare; of buckets with the same sets one stays."""
-    most_common = Window.partitionBy("set_id", F.shiftright("part", VALUE_BITS), F.col("given_up") > 0).orderBy(F.desc("times"), "part")
-    kept = shared_values(found).withColumn("place", F.row_number().over(most_common)).where("place > given_up").select("part", "set_id")
+def bucket_members(found: DataFrame, percent: int) -> DataFrame:
+    """Sets of a size band that keep an equal shingle: part, set_id and the pair of blocks to compare; of buckets with the same sets one stays."""
+    kept = shared_values(found).withColumn("band", F.explode(size_bands(percent))).select("set_id", F.xxhash64("part", "band").alias("part"))
     kept = stored(kept, "kept-parts")
     sets = kept.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("sets")).where("n > 1")
     different = sets.groupBy("sets", "n").agg(F.min("part").alias("part")).select("part", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
@@ -172,7 +170,7 @@ def bucket_members(found: DataFrame) -> DataFrame:
 
 def candidates(found: DataFrame, percent: int) -> DataFrame:
     """Pairs (src, dst) that sketches allow, enough to span each ``group`` of a bucket's sets that such pairs connect."""
-    members = stored(bucket_members(found), "members")
+    members = stored(bucket_members(found, percent), "members")
     sketches = found.where("sketch is not null").select("set_id", "size", "sketch").join(members.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
 
     def spanning(table: pa.Table) -> pa.Table:

@@ -98,6 +98,22 @@ def test_values_of_all_sets_are_shuffled_once(spark, monkeypatch):
     assert sum(plan.count("Exchange hashpartitioning(part#") for plan in before_buckets) == 1
 
 
+def test_sets_keep_their_rarest_shingles_and_do_not_meet_by_a_common_line(spark, monkeypatch):
+    tables = {}
+
+    def recorded(df, label):
+        tables[label] = stored(df, label)
+        return tables[label]
+
+    monkeypatch.setattr("forumlake.llm.similarity_join.stored", recorded)
+    line = " ".join(f"common{i}" for i in range(40))
+    rows = [(i, f"{line}\n{' '.join(f'w{i}x{j}' for j in range(40))}") for i in range(200)]
+    found = similar_components(spark.createDataFrame([(*r, "x", 1) for r in rows], DOCS)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i) for i in range(200)]
+    assert tables["sets"].where("size(parts) > size / 5 + 1").isEmpty()
+    assert tables["members"].isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)], [(1, "no partner at all for this text", "x", 1)]])
 def test_components_without_links(spark, rows):
     found = similar_components(spark.createDataFrame(rows, DOCS)).collect()
